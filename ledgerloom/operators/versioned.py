@@ -32,6 +32,7 @@ from ledgerloom.operators.current import greatest_per_key
 
 BATCH_COL = "_batch_id"
 COMMIT_MARKER = "_COMMITTED"
+TAG_PREFIX = "_TAG_"
 PUBLISH_PREFIX = "_PUBLISHED_"
 
 
@@ -52,6 +53,10 @@ class _FS:
     def mkdirs(self, path: str) -> None:
         self.fs.mkdirs(self._Path(path))
 
+    def glob(self, pattern: str) -> list[str]:
+        found = self.fs.globStatus(self._Path(pattern))
+        return [str(s.getPath().toString()) for s in found] if found is not None else []
+
     def names(self, path: str) -> list[str]:
         p = self._Path(path)
         if not self.fs.exists(p):
@@ -73,13 +78,15 @@ class VersionedTable:
     """A warehouse table of appended batches, read as one current row per key."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
-                 partition_by: str | None = None, version_order: Sequence[str] = ("updated_at",)):
+                 partition_by: str | None = None, version_order: Sequence[str] = ("updated_at",),
+                 batch_breaks_ties: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.partition_by = partition_by
         self.version_order = list(version_order)
+        self.batch_breaks_ties = batch_breaks_ties
         self._fs = _FS(spark, self.root)
 
     # -- generations ------------------------------------------------------------------------
@@ -143,12 +150,28 @@ class VersionedTable:
         order = ["txn_month", "transaction_date", "transaction_id"]
         return with_month.repartitionByRange(*order).sortWithinPartitions(*order)
 
-    def append(self, rows: DataFrame, metrics: Sequence = ()) -> AppendResult:
+    def has_tag(self, tag: str) -> bool:
+        """Whether a committed batch of the current generation carries ``tag``."""
+        g = self.generation()
+        if g is None:
+            return False
+        for hit in self._fs.glob(f"{self._gen_dir(g)}/{BATCH_COL}=*/{TAG_PREFIX}{tag}"):
+            if self._fs.exists(hit.rsplit("/", 1)[0] + f"/{COMMIT_MARKER}"):
+                return True
+        return False
+
+    def append(self, rows: DataFrame, metrics: Sequence = (), tag: str | None = None) -> AppendResult:
         """Append one batch; nothing becomes visible unless the whole batch is written.
 
         The batch is counted while it is written (an observation, no second pass). An empty
         batch leaves no trace: its directory, made by this call, is removed again.
+
+        ``tag`` makes the append idempotent: a batch tagged like an already committed one is
+        skipped. Stream jobs tag each micro-batch with its epoch, so a micro-batch replayed
+        after a restart is written once.
         """
+        if tag is not None and self.has_tag(tag):
+            return AppendResult(None, 0, {})
         g = self._ensure()
         existing = self._batch_ids(g)
         b = (existing[-1] + 1) if existing else 0
@@ -160,9 +183,11 @@ class VersionedTable:
         self._write(observed, path)
         got = obs.get
         n = int(got.get("rows") or 0)
-        if n == 0:
+        if n == 0 and tag is None:
             self._fs.delete(path)
             return AppendResult(None, 0, {k: (v or 0) for k, v in got.items()})
+        if tag is not None:
+            self._fs.touch(f"{path}/{TAG_PREFIX}{tag}")
         self._fs.touch(f"{path}/{COMMIT_MARKER}")
         return AppendResult(b, n, dict(got))
 
@@ -182,7 +207,10 @@ class VersionedTable:
     def read_current(self, keys: Sequence[str] | None = None) -> DataFrame:
         """One row per key: greatest ``updated_at``, the later batch winning ties."""
         keys = list(keys or self.keys)
-        order = [self.version_order[0], BATCH_COL, *self.version_order[1:]]
+        if self.batch_breaks_ties:
+            order = [self.version_order[0], BATCH_COL, *self.version_order[1:]]
+        else:
+            order = [*self.version_order, BATCH_COL]
         cur = greatest_per_key(self.read_versions(), keys, order)
         return cur.drop(BATCH_COL)
 

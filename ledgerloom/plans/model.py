@@ -70,6 +70,7 @@ def fact_rows(
     accounts_current: DataFrame,
     details: dict[str, DataFrame],
     needed: Iterable[str] = ("purchase", "cashout", "transfers"),
+    owner_join: str = "inner",
 ) -> DataFrame:
     """Fact rows for the given transaction rows (all versions present are kept).
 
@@ -81,11 +82,14 @@ def fact_rows(
     that is unique on its key neither adds nor removes rows, so a skipped detail table only
     changes the columns it would fill, which are then set to their empty values. Jobs that
     use few fact columns thereby avoid shuffling detail tables they do not read.
+
+    ``owner_join="left"`` keeps rows of unknown accounts with a null ``customer_id``, for
+    targets that must let such a version replace an older one before it is filtered out.
     """
     needed = set(needed)
     t = transactions.where(F.col("transaction_id").isNotNull())
     owners = accounts_current.select("account_id", "customer_id")
-    j = t.join(owners, "account_id", "inner")
+    j = t.join(owners, "account_id", owner_join)
     for name, (key, cols) in DETAIL_COLUMNS.items():
         if name in needed:
             d = one_row_per_key(details[name], key, [s for s, _ in cols]).select(
