@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
 from collections.abc import Callable, Iterator
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +34,10 @@ from ledgerloom.plans.model import dim_account, fact_rows
 from ledgerloom.schemas import CORRECTIONS_SCHEMA, SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
 from ledgerloom.sources.tables import Sources
 
+# The keyed-state function runs in Python workers; ship this module's code with it so that
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TXN_COLS = SOURCE_SCHEMAS["transactions"].fieldNames()
 # Versions of one transaction compare by updated_at, then the remaining columns left to right.
 TXN_ORDER = ["updated_at"] + [c for c in TXN_COLS if c not in ("transaction_id", "updated_at")]
