@@ -5,20 +5,21 @@ one with the greatest ``updated_at`` and, on a tie, the greatest row comparing t
 columns left to right (nulls lowest, text by code point, which is Spark's binary string
 order).
 
-The plan is a single aggregation ``max(struct(order columns..., remaining columns...))``
-grouped by the key. Spark aggregates partially before the shuffle, so a key holding a large
-share of the rows (a hot account, a run of exact repeats) is reduced to one row per map task
-before it is exchanged; no single task ever receives a whole hot group.
+The plan is ``row_number() = 1`` over the key, ordered descending with nulls last. Spark
+turns it into a group limit that runs twice: a partial top-1 per key inside every map task
+before the shuffle, and the final one after it. A key holding a large share of the rows (a
+hot account, a run of exact repeats) therefore reaches the exchange as one row per task, and
+no task holds a whole hot group. The sorts compare plain columns in generated code.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PACK = "__version"
+_RANK = "__version_rank"
 
 
 def greatest_per_key(
@@ -36,7 +37,6 @@ def greatest_per_key(
     keys = list(keys)
     order = [c for c in order if c not in keys]
     rest = [c for c in cols if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest]).alias(_PACK)
     nulls = list(keys if drop_null_keys is None else drop_null_keys)
     src = df
     if nulls:
@@ -44,8 +44,8 @@ def greatest_per_key(
         for k in nulls:
             cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
         src = src.where(cond)
-    agg = src.groupBy(*keys).agg(F.max(packed).alias(_PACK))
-    return agg.select(*[F.col(c) if c in keys else F.col(f"{_PACK}.{c}").alias(c) for c in cols])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order + rest])
+    return src.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).select(*cols)
 
 
 def current_rows(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
