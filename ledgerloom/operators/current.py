@@ -62,7 +62,9 @@ def greatest_row_per_key(df: DataFrame, key: str) -> DataFrame:
 def one_row_per_key(df: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFrame:
     """One row per non-null key of a table whose rows equal in the key are exact copies.
 
-    Projects the key and ``columns`` and removes repeats with a hash aggregate (map-side
-    combine, no sort); exact under that guarantee.
+    Projects the key and ``columns`` and keeps one row per key with the same two-phase group
+    limit as ``greatest_per_key``: repeats are dropped inside each map task, and the output is
+    hash-partitioned and sorted by the key alone, so a join on the key reuses that exchange
+    instead of shuffling the table a second time.
     """
-    return df.where(F.col(key).isNotNull()).select(key, *columns).distinct()
+    return greatest_per_key(df.select(key, *columns), [key], ())
