@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A timestamp-without-zone literal. Python datetimes become zoned timestamps read in the
+    driver's local time, so they go through their text form instead."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def unicode_strip(c: Column) -> Column:
     """Remove leading and trailing Unicode white space (spaces, tabs, no-break spaces, line breaks)."""
     return F.regexp_replace(c, _EDGE_SPACE, "")
@@ -56,8 +62,15 @@ def year_month(ts: Column) -> Column:
 
 
 def floor_to_second(ts: Column) -> Column:
-    """Drop the fraction of a second, keeping the timestamp without zone."""
-    return F.date_trunc("second", ts).cast("timestamp_ntz")
+    """Drop the fraction of a second, keeping the timestamp without zone.
+
+    Built from the timestamp's parts, so no session time zone is involved."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts))
+
+
+def floor_to_hour(ts: Column) -> Column:
+    """Start of the hour, as a timestamp without zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def half_up_ratio(total: Column, n: Column, scale: int = 2) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas as C
+from ledgerloom.functions.columns import ntz
 from ledgerloom.operators import rules
 from ledgerloom.operators.current import current_rows, greatest_row_per_key
 from ledgerloom.session import fresh_work_dir
@@ -149,7 +150,7 @@ def future_dated_changes(tables: dict[str, DataFrame], as_of: dt.datetime = FUTU
     for table in VERSIONED:
         key = C.PRIMARY_KEYS[table]
         parts.append(
-            tables[table].where(F.col("updated_at") > F.lit(as_of))
+            tables[table].where(F.col("updated_at") > ntz(as_of))
             .select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"), "updated_at")
         )
     out = parts[0]

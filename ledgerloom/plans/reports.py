@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import half_up_ratio, month_start
+from ledgerloom.functions.columns import half_up_ratio, month_start, ntz
 from ledgerloom.plans.model import dim_account, dim_customer, fact_transactions
 from ledgerloom.sources.tables import Sources
 
@@ -212,9 +212,9 @@ def dormant_active_accounts_of(fact: DataFrame, dim_acct: DataFrame, as_of: dt.d
     """ACTIVE accounts with no transaction in [as_of - days, as_of), with their last activity before as_of."""
     start = as_of - dt.timedelta(days=days)
     ts = F.col("transaction_date")
-    per_account = fact.where(ts < F.lit(as_of)).groupBy("account_id").agg(
+    per_account = fact.where(ts < ntz(as_of)).groupBy("account_id").agg(
         F.max(ts).alias("last_at"),
-        F.count_if(ts >= F.lit(start)).alias("recent"),
+        F.count_if(ts >= ntz(start)).alias("recent"),
     )
     active = dim_acct.where(_is("status", "ACTIVE")).select("account_id", "customer_id")
     return (

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import floor_to_second, year_month
+from ledgerloom.functions.columns import floor_to_second, ntz, year_month
 from ledgerloom.operators.current import current_rows, greatest_per_key
 from ledgerloom.operators.versioned import VersionedTable
 from ledgerloom.plans.model import dim_account, dim_customer_rows, fact_rows
@@ -46,7 +46,7 @@ def watermark_of(df: DataFrame, col: str = "updated_at") -> DataFrame:
     or it is older than 1971."""
     m = floor_to_second(F.max(F.col(col)))
     return df.agg(
-        F.when(m >= F.lit(WATERMARK_FLOOR), m).otherwise(F.lit(EPOCH)).alias("watermark")
+        F.when(m >= ntz(WATERMARK_FLOOR), m).otherwise(ntz(EPOCH)).alias("watermark")
     )
 
 
@@ -58,7 +58,7 @@ def read_watermark(df: DataFrame, col: str = "updated_at") -> dt.datetime:
 
 def extract_changes(df: DataFrame, watermark: dt.datetime, key: str | None = None) -> DataFrame:
     """Rows changed strictly after the watermark; rows at it, or with null times, are not taken."""
-    cond = F.col("updated_at") > F.lit(watermark)
+    cond = F.col("updated_at") > ntz(watermark)
     if key:
         cond = cond & F.col(key).isNotNull()
     return df.where(cond)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerloom.functions.columns import month_start
+from ledgerloom.functions.columns import floor_to_hour, month_start
 from ledgerloom.operators import rules
 from ledgerloom.operators.current import current_rows
 from ledgerloom.operators.versioned import VersionedTable
@@ -326,7 +326,7 @@ def stream_hourly_corrections(spark: SparkSession, feed_dir: str, work_dir: str,
     feed's arrival clock (greatest received_at seen) has passed its acceptance deadline.
     """
     late_us = int(lateness.total_seconds() * 1_000_000)
-    window_start = F.date_trunc("hour", F.col("corrected_at")).cast("timestamp_ntz")
+    window_start = floor_to_hour(F.col("corrected_at"))
     deadline = window_start + F.expr(f"INTERVAL {late_us + 3_600_000_000} MICROSECONDS")
     rows = (
         read_feed(spark, feed_dir, CORRECTIONS_SCHEMA, max_files)
