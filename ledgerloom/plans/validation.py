@@ -223,14 +223,22 @@ def subtype_exclusivity_of(src: Sources) -> DataFrame:
 def validation_summary_of(src: Sources) -> DataFrame:
     """All post-load validation results as one long (check_name, item, value) table."""
     t = src.transactions
+    # Per-type counts and card-less counts come from one aggregation over transactions.
+    per_type = t.groupBy("transaction_type").agg(
+        _count().alias("row_count"), _count(F.col("card_id").isNull()).alias("null_card_id")
+    ).select(
+        F.explode(F.array(
+            F.struct(F.lit("type_count").alias("check_name"), F.col("transaction_type").alias("item"), F.col("row_count").alias("value")),
+            F.struct(F.lit("null_card_id").alias("check_name"), F.col("transaction_type").alias("item"), F.col("null_card_id").alias("value")),
+        )).alias("r")
+    ).select("r.*")
     parts = [
         table_row_counts_of(src).select(F.lit("row_count").alias("check_name"), F.col("tbl").alias("item"), F.col("row_count").alias("value")),
-        type_distribution_of(t).select(F.lit("type_count").alias("check_name"), F.col("transaction_type").alias("item"), F.col("row_count").alias("value")),
+        per_type,
         missing_subtype_rows_of(src).select(F.lit("missing_subtype").alias("check_name"), F.col("check_name").alias("item"), F.col("missing").alias("value")),
         subtype_consistency_of(src).select(F.lit("subtype_mismatch").alias("check_name"), F.col("check_name").alias("item"), F.col("mismatches").alias("value")),
         fee_exceeds_amount_of(src.cashout).select(F.lit("fee_exceeds_amount").alias("check_name"), F.lit("").alias("item"), F.col("fee_exceeds_amount").alias("value")),
         expired_cards_of(src.cards).select(F.lit("expired_cards").alias("check_name"), F.lit("").alias("item"), F.col("expired_cards").alias("value")),
-        null_card_profile_of(t).select(F.lit("null_card_id").alias("check_name"), F.col("transaction_type").alias("item"), F.col("null_card_id").alias("value")),
     ]
     out = parts[0]
     for p in parts[1:]:
