@@ -71,6 +71,7 @@ def fact_rows(
     details: dict[str, DataFrame],
     needed: Iterable[str] = ("purchase", "cashout", "transfers"),
     owner_join: str = "inner",
+    details_unique: bool = False,
 ) -> DataFrame:
     """Fact rows for the given transaction rows (all versions present are kept).
 
@@ -85,6 +86,8 @@ def fact_rows(
 
     ``owner_join="left"`` keeps rows of unknown accounts with a null ``customer_id``, for
     targets that must let such a version replace an older one before it is filtered out.
+    ``details_unique`` says the detail frames already hold one row per key (see
+    ``detail_lookups``), so they are joined as they are.
     """
     needed = set(needed)
     t = transactions.where(F.col("transaction_id").isNotNull())
@@ -92,7 +95,9 @@ def fact_rows(
     j = t.join(owners, "account_id", owner_join)
     for name, (key, cols) in DETAIL_COLUMNS.items():
         if name in needed:
-            d = one_row_per_key(details[name], key, [s for s, _ in cols]).select(
+            src_d = details[name]
+            d = (src_d.select(key, *[s for s, _ in cols]) if details_unique
+                 else one_row_per_key(src_d, key, [s for s, _ in cols])).select(
                 F.col(key).alias(f"__{name}_key"), *[F.col(s).alias(f) for s, f in cols]
             )
             j = j.join(d, j["reference_number"] == d[f"__{name}_key"], "left").drop(f"__{name}_key")
@@ -109,6 +114,12 @@ def fact_rows(
     return j.select(*out)
 
 
+def detail_lookups(details: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """One row per key of each detail table, projected to the columns the fact takes."""
+    return {name: one_row_per_key(details[name], key, [s for s, _ in cols])
+            for name, (key, cols) in DETAIL_COLUMNS.items()}
+
+
 def _fact_type(col: str) -> str:
     return WAREHOUSE_SCHEMAS["fact_transactions"][col].dataType.simpleString()
 

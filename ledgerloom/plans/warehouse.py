@@ -312,3 +312,23 @@ def compact_fact(wh: Warehouse, keys=COMPACTION_KEYS) -> DataFrame:
     table = wh.table("fact_transactions")
     table.compact(keys)
     return table.read_versions().drop("_batch_id")
+
+
+def create_tables(spark: SparkSession, source_root: str, warehouse_root: str) -> None:
+    """Create, or reset to empty, the seven source tables and the three warehouse tables.
+
+    Source tables are written as empty typed Parquet datasets in a new snapshot published by
+    its marker; warehouse tables get a new, empty generation. Safe to repeat.
+    """
+    from ledgerloom.operators.versioned import _FS
+    from ledgerloom.schemas import SOURCE_TABLES
+    from ledgerloom.sources.snapshot import PUBLISHED, _snapshots
+
+    root = source_root.rstrip("/")
+    fs = _FS(spark, root)
+    made, published = _snapshots(fs, root)
+    n = max(made + published + [-1]) + 1
+    for t in SOURCE_TABLES:
+        spark.createDataFrame([], SOURCE_SCHEMAS[t]).write.mode("errorifexists").parquet(f"{root}/snap={n}/{t}.parquet")
+    fs.touch(f"{root}/{PUBLISHED}{n}")
+    Warehouse(spark, warehouse_root).reset()

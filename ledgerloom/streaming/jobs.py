@@ -30,7 +30,7 @@ from ledgerloom.functions.columns import floor_to_hour, month_start
 from ledgerloom.operators import rules
 from ledgerloom.operators.current import current_rows
 from ledgerloom.operators.versioned import VersionedTable
-from ledgerloom.plans.model import dim_account, fact_rows
+from ledgerloom.plans.model import detail_lookups, dim_account, fact_rows
 from ledgerloom.schemas import CORRECTIONS_SCHEMA, SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
 from ledgerloom.sources.tables import Sources
 
@@ -88,13 +88,14 @@ def stream_fact_upsert(spark: SparkSession, feed_dir: str, lookups: Sources, wor
                        max_files: int | None = None) -> DataFrame:
     """Keep the fact current from the transactions change feed; returns the target's current rows."""
     owners = _materialize(dim_account(lookups.accounts).select("account_id", "customer_id"), f"{work_dir}/owners")
-    details = {"purchase": lookups.purchase, "cashout": lookups.cashout, "transfers": lookups.transfers}
+    raw = {"purchase": lookups.purchase, "cashout": lookups.cashout, "transfers": lookups.transfers}
+    details = {name: _materialize(df, f"{work_dir}/{name}") for name, df in detail_lookups(raw).items()}
     target = fact_target(spark, f"{work_dir}/fact")
 
     def merge(batch: DataFrame, epoch: int) -> None:
         # Versions of unknown accounts are kept (null customer) so that they still replace
         # older versions; the read below leaves such transactions out, as the fact does.
-        target.append(fact_rows(batch, owners, details, owner_join="left"), tag=str(epoch))
+        target.append(fact_rows(batch, owners, details, owner_join="left", details_unique=True), tag=str(epoch))
 
     run_until_drained(read_feed(spark, feed_dir, SOURCE_SCHEMAS["transactions"], max_files), merge, f"{work_dir}/checkpoint")
     return target.read_current().where(F.col("customer_id").isNotNull())

@@ -131,3 +131,16 @@ def test_full_rebuild_replaces_old_contents(spark, sf001):
     ids = {r.account_id for r in wh.table("dim_account").read_current().collect()}
     assert "ACC-GONE" not in ids
     assert out["dim_account"].current_rows == len(ids)
+
+
+def test_create_tables_is_repeatable_and_typed(spark):
+    from ledgerloom.sources.snapshot import read_published
+
+    work = fresh_work_dir(spark, "create")
+    for _ in range(2):
+        warehouse.create_tables(spark, f"{work}/source", f"{work}/warehouse")
+        src = read_published(spark, f"{work}/source")
+        assert src.transactions.count() == 0
+        assert src.transactions.schema == SOURCE_SCHEMAS["transactions"]
+        wh = warehouse.Warehouse(spark, f"{work}/warehouse")
+        assert wh.table("fact_transactions").read_current().count() == 0
