@@ -10,6 +10,7 @@ fetches the newest second again adds no visible duplicates.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from ledgerloom.schemas import EPOCH, SOURCE_SCHEMAS, WAREHOUSE_KEYS, WAREHOUSE_
 from ledgerloom.session import fresh_work_dir
 from ledgerloom.sources.tables import Sources
 
+log = logging.getLogger(__name__)
+
 WATERMARK_FLOOR = dt.datetime(1971, 1, 1)
 TARGETS = ("dim_customer", "dim_account", "fact_transactions")
 SOURCE_OF = {"dim_customer": "customers", "dim_account": "accounts", "fact_transactions": "transactions"}
@@ -198,7 +201,11 @@ def refresh_warehouse(wh: Warehouse, changes: Sources, lookups: Sources | None =
         batch = extract_changes(changes[source], wm, SOURCE_KEY[source])
         metrics = [fee_above_amount_metric()] if target == "fact_transactions" else []
         res = table.append(target_rows(target, batch, lookups), metrics)
-        results.append(RefreshResult(target, wm, res.rows, {k: v for k, v in res.metrics.items() if k != "rows"}))
+        quality = {k: v for k, v in res.metrics.items() if k != "rows"}
+        if target == "fact_transactions" and res.rows:
+            log.info("fact batch %s: %d rows, %d cash-outs with a fee above the amount",
+                     res.batch_id, res.rows, int(quality.get("fee_gt_amount") or 0))
+        results.append(RefreshResult(target, wm, res.rows, quality))
     return results
 
 

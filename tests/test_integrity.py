@@ -65,3 +65,16 @@ def test_hand_made_rule_edges(spark):
     assert fks == {("accounts", "C9")}
     order = {r.table_name: r.violations for r in rules.check_time_order(tables).collect()}
     assert order == {"customers": 1, "accounts": 0, "transactions": 0}
+
+
+def test_quarantine_split_loses_and_adds_no_row(spark, odd):
+    from ledgerloom.session import fresh_work_dir
+
+    tables = integrity.source_tables(spark, odd)
+    out = fresh_work_dir(spark, "quarantine-test")
+    quarantined = integrity.quarantine_split(tables, out)
+    for table, df in tables.items():
+        passing = integrity.read_passing(spark, out, table)
+        bad = quarantined.where(quarantined.table_name == table).count()
+        assert passing.count() + bad == df.count()
+        assert passing.exceptAll(df).count() == 0
