@@ -216,7 +216,10 @@ def warehouse_status(wh: Warehouse, results: list[RefreshResult] | None = None)
     written = {r.table_name: r.rows_written for r in results or []}
     for target in TARGETS:
         table = wh.table(target)
-        cur = table.read_current().agg(F.count(F.lit(1)).cast("bigint").alias("current_rows"))
+        # Every key shows exactly one current row, so counting distinct keys (a scan of the
+        # key columns only) gives the number of visible rows without resolving versions.
+        cur = table.read_versions().select(*table.keys).distinct().agg(
+            F.count(F.lit(1)).cast("bigint").alias("current_rows"))
         wm = watermark_of(table.read_versions())
         parts.append(cur.crossJoin(wm).select(
             F.lit(target).alias("table_name"),
