@@ -164,19 +164,36 @@ def future_dated_change_audit(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def status_transitions(transactions: DataFrame) -> DataFrame:
-    """Status changes between consecutive distinct stored versions of each transaction."""
+    """Status changes between consecutive distinct stored versions of each transaction.
+
+    Versions are range-partitioned on (transaction_id, version order), so a transaction with
+    very many versions is split over several partitions in order. Steps inside each piece
+    come from a window over (transaction_id, piece); the step between two adjacent pieces of
+    one transaction comes from the last version of the one and the first of the next.
+    """
     cols = transactions.columns
-    rest = [c for c in cols if c not in ("transaction_id", "updated_at")]
+    order = ["updated_at"] + [c for c in cols if c not in ("transaction_id", "updated_at")]
+    asc = [F.col(c).asc_nulls_first() for c in order]
     versions = transactions.where(F.col("transaction_id").isNotNull()).distinct()
-    w = Window.partitionBy("transaction_id").orderBy(F.col("updated_at").asc_nulls_first(),
-                                                     *[F.col(c).asc_nulls_first() for c in rest])
-    steps = versions.select(
+    ranged = versions.repartitionByRange(F.col("transaction_id"), *asc).withColumn("__piece", F.spark_partition_id())
+    w = Window.partitionBy("transaction_id", "__piece").orderBy(*asc)
+    inner = ranged.select(
         "transaction_id",
         F.lag("status").over(w).alias("from_status"),
         F.col("status").alias("to_status"),
         F.row_number().over(w).alias("__n"),
-    ).where(F.col("__n") > 1)
-    return steps.groupBy("from_status", "to_status").agg(
+    ).where(F.col("__n") > 1).drop("__n")
+    packed = F.struct(*[F.col(c) for c in order], F.col("status").alias("__status"))
+    ends = ranged.groupBy("transaction_id", "__piece").agg(
+        F.min(packed).alias("__first"), F.max(packed).alias("__last"))
+    w2 = Window.partitionBy("transaction_id").orderBy("__piece")
+    across = ends.select(
+        "transaction_id",
+        F.lag(F.col("__last.__status")).over(w2).alias("from_status"),
+        F.col("__first.__status").alias("to_status"),
+        F.row_number().over(w2).alias("__k"),
+    ).where(F.col("__k") > 1).drop("__k")
+    return inner.unionByName(across).groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).cast("bigint").alias("steps"),
         F.count_distinct("transaction_id").cast("bigint").alias("transactions"),
     )

@@ -78,3 +78,28 @@ def test_quarantine_split_loses_and_adds_no_row(spark, odd):
         bad = quarantined.where(quarantined.table_name == table).count()
         assert passing.count() + bad == df.count()
         assert passing.exceptAll(df).count() == 0
+
+
+def test_status_transitions_of_a_transaction_split_over_partitions(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from ledgerloom.schemas import SOURCE_SCHEMAS
+
+    # Made-up versions: one transaction with many versions (a hot key) cycling through three
+    # statuses, plus a few ordinary transactions.
+    base = dt.datetime(2024, 1, 1)
+    statuses = ["PENDING", "SETTLED", "REVERSED"]
+    rows = [("HOT", "A1", None, "R", "PURCHASE", Decimal("1.00"), "IQD", base, base + dt.timedelta(seconds=i),
+             statuses[i % 3], None) for i in range(2000)]
+    rows += [(f"T{i}", "A1", None, "R", "PURCHASE", Decimal("1.00"), "IQD", base, base, "SETTLED", None) for i in range(50)]
+    rows += [("T0", "A1", None, "R", "PURCHASE", Decimal("1.00"), "IQD", base, base + dt.timedelta(days=1), "REVERSED", None)]
+    df = spark.createDataFrame(rows, SOURCE_SCHEMAS["transactions"])
+    got = {(r.from_status, r.to_status): (r.steps, r.transactions) for r in integrity.status_transitions(df).collect()}
+    want = {}
+    seq = [statuses[i % 3] for i in range(2000)]
+    for a, b in zip(seq, seq[1:]):
+        want[(a, b)] = want.get((a, b), 0) + 1
+    want = {k: (v, 1) for k, v in want.items()}
+    want[("SETTLED", "REVERSED")] = (want[("SETTLED", "REVERSED")][0] + 1, 2)
+    assert got == want
