@@ -81,8 +81,8 @@ def approx_monthly_active_accounts(spark: SparkSession, source_dir: str) -> Data
 
 
 def approx_amount_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_amount_percentiles_of(fact_transactions(Sources(spark, source_dir), needed=()))
+    return approx_amount_percentiles_of(fact_transactions(Sources(spark, source_dir), needed=(), owner=False))
 
 
 def approx_top_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
-    return heavy_hitter_merchants_of(fact_transactions(Sources(spark, source_dir), needed=("purchase",)))
+    return heavy_hitter_merchants_of(fact_transactions(Sources(spark, source_dir), needed=("purchase",), owner=False))

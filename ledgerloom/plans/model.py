@@ -124,13 +124,25 @@ def _fact_type(col: str) -> str:
     return WAREHOUSE_SCHEMAS["fact_transactions"][col].dataType.simpleString()
 
 
+def known_accounts(accounts: DataFrame) -> DataFrame:
+    """Distinct account ids, with no owner: enough to keep exactly the fact's rows."""
+    return (accounts.where(F.col("account_id").isNotNull()).select("account_id").distinct()
+            .withColumn("customer_id", F.lit(None).cast("string")))
+
+
 def fact_transactions(src: Sources, needed: Iterable[str] = ("purchase", "cashout", "transfers"),
-                      transactions: DataFrame | None = None) -> DataFrame:
-    """The wide fact: one current row per transaction with its owner and details."""
+                      transactions: DataFrame | None = None, owner: bool = True) -> DataFrame:
+    """The wide fact: one current row per transaction with its owner and details.
+
+    ``owner=False`` is for jobs that never read ``customer_id``: the same rows are kept (a
+    transaction stays when its account exists), but the account table is reduced to its
+    distinct ids instead of resolving every account's current version, and ``customer_id``
+    is left null.
+    """
     txn = current_rows(src.transactions if transactions is None else transactions, "transaction_id")
     return fact_rows(
         txn,
-        dim_account(src.accounts),
+        dim_account(src.accounts) if owner else known_accounts(src.accounts),
         {"purchase": src.purchase, "cashout": src.cashout, "transfers": src.transfers},
         needed,
     )

@@ -28,7 +28,7 @@ def transfer_edges(fact: DataFrame) -> DataFrame:
 
 
 def _edges(spark: SparkSession, source_dir: str) -> DataFrame:
-    return transfer_edges(fact_transactions(Sources(spark, source_dir), needed=("transfers",)))
+    return transfer_edges(fact_transactions(Sources(spark, source_dir), needed=("transfers",), owner=False))
 
 
 def transfer_components(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -258,19 +258,19 @@ def reversal_rate_by_month_of(fact: DataFrame) -> DataFrame:
 # Jobs over a source snapshot directory. Each builds only the fact columns it reads.
 
 def monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monthly_volume_of(fact_transactions(Sources(spark, source_dir), needed=()))
+    return monthly_volume_of(fact_transactions(Sources(spark, source_dir), needed=(), owner=False))
 
 
 def merchant_category_spend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return merchant_category_spend_of(fact_transactions(Sources(spark, source_dir), needed=("purchase",)))
+    return merchant_category_spend_of(fact_transactions(Sources(spark, source_dir), needed=("purchase",), owner=False))
 
 
 def cashout_fee_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cashout_fee_revenue_of(fact_transactions(Sources(spark, source_dir), needed=("cashout",)))
+    return cashout_fee_revenue_of(fact_transactions(Sources(spark, source_dir), needed=("cashout",), owner=False))
 
 
 def top_transfer_recipients(spark: SparkSession, source_dir: str) -> DataFrame:
-    return top_transfer_recipients_of(fact_transactions(Sources(spark, source_dir), needed=("transfers",)))
+    return top_transfer_recipients_of(fact_transactions(Sources(spark, source_dir), needed=("transfers",), owner=False))
 
 
 def age_band_activity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -279,27 +279,27 @@ def age_band_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return daily_volume_of(fact_transactions(Sources(spark, source_dir), needed=()))
+    return daily_volume_of(fact_transactions(Sources(spark, source_dir), needed=(), owner=False))
 
 
 def merchant_spend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return merchant_spend_of(fact_transactions(Sources(spark, source_dir), needed=("purchase",)))
+    return merchant_spend_of(fact_transactions(Sources(spark, source_dir), needed=("purchase",), owner=False))
 
 
 def transfer_corridors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return transfer_corridors_of(fact_transactions(Sources(spark, source_dir), needed=("transfers",)))
+    return transfer_corridors_of(fact_transactions(Sources(spark, source_dir), needed=("transfers",), owner=False))
 
 
 def account_net_transfer_flow(spark: SparkSession, source_dir: str) -> DataFrame:
-    return account_net_transfer_flow_of(fact_transactions(Sources(spark, source_dir), needed=("transfers",)))
+    return account_net_transfer_flow_of(fact_transactions(Sources(spark, source_dir), needed=("transfers",), owner=False))
 
 
 def cashout_fee_anomaly_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cashout_fee_anomaly_rows_of(fact_transactions(Sources(spark, source_dir), needed=("cashout",)))
+    return cashout_fee_anomaly_rows_of(fact_transactions(Sources(spark, source_dir), needed=("cashout",), owner=False))
 
 
 def account_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return account_activity_summary_of(fact_transactions(Sources(spark, source_dir), needed=()))
+    return account_activity_summary_of(fact_transactions(Sources(spark, source_dir), needed=(), owner=False))
 
 
 def customer_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -309,7 +309,7 @@ def customer_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame
 
 def dormant_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return dormant_active_accounts_of(fact_transactions(src, needed=()), dim_account(src.accounts))
+    return dormant_active_accounts_of(fact_transactions(src, needed=(), owner=False), dim_account(src.accounts))
 
 
 def age_band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -317,7 +317,7 @@ def age_band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def currency_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return currency_mix_of(fact_transactions(Sources(spark, source_dir), needed=()))
+    return currency_mix_of(fact_transactions(Sources(spark, source_dir), needed=(), owner=False))
 
 
 def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -325,4 +325,4 @@ def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reversal_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reversal_rate_by_month_of(fact_transactions(Sources(spark, source_dir), needed=()))
+    return reversal_rate_by_month_of(fact_transactions(Sources(spark, source_dir), needed=(), owner=False))
