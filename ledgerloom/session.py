@@ -23,11 +23,24 @@ RECOMMENDED_CONF = {
 }
 
 
+_fallback_root: str | None = None
+
+
+def use_work_root_when_unset(path: str) -> None:
+    """Name a folder for jobs to use only when the session names no checkpoint folder.
+
+    For applications and tests that run without a cluster configuration; a configured
+    ``spark.checkpoint.dir`` always wins.
+    """
+    global _fallback_root
+    _fallback_root = path
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output."""
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.conf.get("spark.checkpoint.dir", None) or _fallback_root
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
