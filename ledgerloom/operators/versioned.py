@@ -36,7 +36,7 @@ TAG_PREFIX = "_TAG_"
 PUBLISH_PREFIX = "_PUBLISHED_"
 
 
-class _FS:
+class FileStore:
     """Thin access to the Hadoop FileSystem behind a path."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -87,7 +87,7 @@ class VersionedTable:
         self.partition_by = partition_by
         self.version_order = list(version_order)
         self.batch_breaks_ties = batch_breaks_ties
-        self._fs = _FS(spark, self.root)
+        self._fs = FileStore(spark, self.root)
 
     # -- generations ------------------------------------------------------------------------
     def _published(self) -> list[int]:

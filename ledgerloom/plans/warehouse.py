@@ -330,12 +330,12 @@ def create_tables(spark: SparkSession, source_root: str, warehouse_root: str) ->
     Source tables are written as empty typed Parquet datasets in a new snapshot published by
     its marker; warehouse tables get a new, empty generation. Safe to repeat.
     """
-    from ledgerloom.operators.versioned import _FS
+    from ledgerloom.operators.versioned import FileStore
     from ledgerloom.schemas import SOURCE_TABLES
     from ledgerloom.sources.snapshot import PUBLISHED, _snapshots
 
     root = source_root.rstrip("/")
-    fs = _FS(spark, root)
+    fs = FileStore(spark, root)
     made, published = _snapshots(fs, root)
     n = max(made + published + [-1]) + 1
     for t in SOURCE_TABLES:

@@ -29,7 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ledgerloom.functions.columns import floor_to_hour, month_start
 from ledgerloom.operators import rules
 from ledgerloom.operators.current import current_rows
-from ledgerloom.operators.versioned import VersionedTable
+from ledgerloom.operators.versioned import FileStore, VersionedTable
 from ledgerloom.plans.model import detail_lookups, dim_account, fact_rows
 from ledgerloom.schemas import CORRECTIONS_SCHEMA, SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
 from ledgerloom.sources.tables import Sources
@@ -68,7 +68,7 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
     A restarted job finds the lookup its earlier run completed and reuses it.
     """
     spark = df.sparkSession
-    if not VersionedTable(spark, path, df.schema, [])._fs.exists(f"{path}/_SUCCESS"):
+    if not FileStore(spark, path).exists(f"{path}/_SUCCESS"):
         df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
