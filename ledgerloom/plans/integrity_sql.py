@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the integrity checks and change audits.
+"""Expected-result SQL (DuckDB dialect) for the integrity checks and change audits.
 
 The statements are assembled from the declared rule lists (widths, required columns,
 enumerations, bounds, references); the SQL for each rule is written out independently of

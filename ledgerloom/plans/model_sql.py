@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse model, written from the model's rules.
+"""Expected-result SQL (DuckDB dialect) for the warehouse model, written from the model's rules.
 
 The source tables are views under their own names. Tests run these statements in DuckDB and
 compare them with the Spark jobs. ``WITH`` fragments are shared by the report statements.

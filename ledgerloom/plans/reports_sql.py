@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, written from the report definitions."""
+"""Expected-result SQL (DuckDB dialect) for the reports, written from the report definitions."""
 
 from __future__ import annotations
 

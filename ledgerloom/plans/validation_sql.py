@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the validation queries and audits."""
+"""Expected-result SQL (DuckDB dialect) for the validation queries and audits."""
 
 from __future__ import annotations
 

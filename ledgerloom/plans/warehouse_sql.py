@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the watermark, extract, correction and warehouse jobs."""
+"""Expected-result SQL (DuckDB dialect) for the watermark, extract, correction and warehouse jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Integrity checks and change audits against the reference SQL, on clean and odd data."""
+"""Integrity checks and change audits against the expected-result SQL, on clean and odd data."""
 
 import datetime as dt
 from decimal import Decimal

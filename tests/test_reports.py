@@ -1,4 +1,4 @@
-"""Reports and the warehouse model against the reference SQL, on clean and odd data."""
+"""Reports and the warehouse model against the expected-result SQL, on clean and odd data."""
 
 import pytest
 from oracle import assert_same, duck

@@ -1,4 +1,4 @@
-"""Validation queries and audits against the reference SQL, on clean and odd data."""
+"""Validation queries and audits against the expected-result SQL, on clean and odd data."""
 
 import pytest
 from oracle import assert_same, duck
