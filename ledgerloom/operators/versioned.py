@@ -21,6 +21,7 @@ on local disk, HDFS or an object store. One writer per table is assumed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -176,7 +177,7 @@ class VersionedTable:
         existing = self._batch_ids(g)
         b = (existing[-1] + 1) if existing else 0
         path = f"{self._gen_dir(g)}/{BATCH_COL}={b}"
-        obs = Observation(f"batch_{b}")
+        obs = Observation(f"batch_{b}_{uuid.uuid4().hex[:8]}")
         observed = self.layout(rows.select(*self.schema.fieldNames())).observe(
             obs, F.count(F.lit(1)).alias("rows"), *metrics
         )
