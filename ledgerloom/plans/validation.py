@@ -27,14 +27,14 @@ def _labels(spark: SparkSession, name: str, values: list[str]) -> DataFrame:
     return spark.createDataFrame([(v, i) for i, v in enumerate(values)], f"{name} string, __pos int")
 
 
-def table_row_counts_of(src: Sources) -> DataFrame:
+def table_row_counts_of(src: Sources, ordered: bool = True) -> DataFrame:
     """Stored rows of each of the seven tables, sorted by table name."""
     parts = [src[t].agg(_count().alias("row_count")).select(F.lit(t).alias("tbl"), "row_count")
              for t in SOURCE_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.orderBy("tbl")
+    return out.orderBy("tbl") if ordered else out
 
 
 def type_distribution_of(transactions: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def _detail_keys(src: Sources) -> DataFrame:
     return out.where(F.col("ref").isNotNull()).distinct()
 
 
-def missing_subtype_rows_of(src: Sources) -> DataFrame:
+def missing_subtype_rows_of(src: Sources, ordered: bool = True) -> DataFrame:
     """Per type, stored transactions whose reference has no row in its own detail table."""
     spark = src.spark
     t = src.transactions.where(F.col("transaction_type").isin([x[0] for x in TYPE_DETAIL]))
@@ -68,15 +68,12 @@ def missing_subtype_rows_of(src: Sources) -> DataFrame:
         "left_anti",
     ).groupBy("transaction_type").agg(_count().alias("missing"))
     names = _labels(spark, "transaction_type", [x[0] for x in TYPE_DETAIL])
-    return (
-        names.join(missing, "transaction_type", "left")
-        .select(
-            F.concat(F.col("transaction_type"), F.lit(" txn missing subtype row")).alias("check_name"),
-            F.coalesce(F.col("missing"), F.lit(0)).cast("bigint").alias("missing"),
-            "__pos",
-        )
-        .orderBy("__pos").drop("__pos")
+    out = names.join(missing, "transaction_type", "left").select(
+        F.concat(F.col("transaction_type"), F.lit(" txn missing subtype row")).alias("check_name"),
+        F.coalesce(F.col("missing"), F.lit(0)).cast("bigint").alias("missing"),
+        "__pos",
     )
+    return (out.orderBy("__pos") if ordered else out).drop("__pos")
 
 
 def _pair_mismatches(t: DataFrame, t_val: str, d: DataFrame, d_key: str, d_val: str, null_safe: bool) -> DataFrame:
@@ -92,7 +89,7 @@ def _pair_mismatches(t: DataFrame, t_val: str, d: DataFrame, d_key: str, d_val:
     return j.agg(F.coalesce(F.sum(F.when(differ, F.col("tn") * F.col("dn"))), F.lit(0)).cast("bigint").alias("mismatches"))
 
 
-def subtype_consistency_of(src: Sources) -> DataFrame:
+def subtype_consistency_of(src: Sources, ordered: bool = True) -> DataFrame:
     """Detail rows whose card, account or sender contradicts their parent transaction."""
     t = src.transactions
     checks = [
@@ -104,7 +101,7 @@ def subtype_consistency_of(src: Sources) -> DataFrame:
     for i, (name, df) in enumerate(checks):
         row = df.select(F.lit(name).alias("check_name"), "mismatches", F.lit(i).alias("__pos"))
         out = row if out is None else out.unionByName(row)
-    return out.orderBy("__pos").drop("__pos")
+    return (out.orderBy("__pos") if ordered else out).drop("__pos")
 
 
 def fee_exceeds_amount_of(cashout: DataFrame) -> DataFrame:
@@ -233,10 +230,10 @@ def validation_summary_of(src: Sources) -> DataFrame:
         )).alias("r")
     ).select("r.*")
     parts = [
-        table_row_counts_of(src).select(F.lit("row_count").alias("check_name"), F.col("tbl").alias("item"), F.col("row_count").alias("value")),
+        table_row_counts_of(src, ordered=False).select(F.lit("row_count").alias("check_name"), F.col("tbl").alias("item"), F.col("row_count").alias("value")),
         per_type,
-        missing_subtype_rows_of(src).select(F.lit("missing_subtype").alias("check_name"), F.col("check_name").alias("item"), F.col("missing").alias("value")),
-        subtype_consistency_of(src).select(F.lit("subtype_mismatch").alias("check_name"), F.col("check_name").alias("item"), F.col("mismatches").alias("value")),
+        missing_subtype_rows_of(src, ordered=False).select(F.lit("missing_subtype").alias("check_name"), F.col("check_name").alias("item"), F.col("missing").alias("value")),
+        subtype_consistency_of(src, ordered=False).select(F.lit("subtype_mismatch").alias("check_name"), F.col("check_name").alias("item"), F.col("mismatches").alias("value")),
         fee_exceeds_amount_of(src.cashout).select(F.lit("fee_exceeds_amount").alias("check_name"), F.lit("").alias("item"), F.col("fee_exceeds_amount").alias("value")),
         expired_cards_of(src.cards).select(F.lit("expired_cards").alias("check_name"), F.lit("").alias("item"), F.col("expired_cards").alias("value")),
     ]
