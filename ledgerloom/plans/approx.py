@@ -72,17 +72,21 @@ def heavy_hitter_merchants_of(fact: DataFrame, share: float = 0.01) -> DataFrame
 
 
 def approx_age_band_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Age-band activity with the distinct customer count estimated from a sketch."""
     src = Sources(spark, source_dir)
     return approx_age_band_activity_of(fact_transactions(src, needed=()), dim_customer(src.customers))
 
 
 def approx_monthly_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers and accounts with a SETTLED transaction per month."""
     return approx_monthly_active_accounts_of(fact_transactions(Sources(spark, source_dir), needed=()))
 
 
 def approx_amount_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of SETTLED amounts per month and type (estimated)."""
     return approx_amount_percentiles_of(fact_transactions(Sources(spark, source_dir), needed=(), owner=False))
 
 
 def approx_top_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchants taking at least ``share`` of SETTLED purchases, with their purchase counts."""
     return heavy_hitter_merchants_of(fact_transactions(Sources(spark, source_dir), needed=("purchase",), owner=False))

@@ -17,47 +17,58 @@ from ledgerloom.sources.tables import Sources
 
 
 def source_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The seven source tables of a snapshot, by name."""
     src = Sources(spark, source_dir)
     return {t: src[t] for t in C.SOURCE_TABLES}
 
 
 def check_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per offending cell: (table_name, column_name, row_key, value)."""
     return rules.check_types(source_tables(spark, source_dir))
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per required column with its number of null cells (zeros included)."""
     return rules.check_not_null(source_tables(spark, source_dir))
 
 
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key values stored in two or more rows, plus one row per table with null keys."""
     return rules.check_primary_key(source_tables(spark, source_dir))
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-null values of the unique columns stored in two or more rows."""
     return rules.check_unique(source_tables(spark, source_dir))
 
 
 def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reference values that resolve to no parent row, with the child rows holding each."""
     return rules.check_foreign_key(source_tables(spark, source_dir))
 
 
 def check_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coded values outside their allowed enumeration, with the rows holding each."""
     return rules.check_domain(source_tables(spark, source_dir))
 
 
 def check_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows breaking each numeric or date bound; one row per bound, zeros included."""
     return rules.check_range(source_tables(spark, source_dir))
 
 
 def check_time_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows changed before they were created, opened, issued or transacted; four rows always."""
     return rules.check_time_order(source_tables(spark, source_dir))
 
 
 def check_self_transfer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored transfers whose source and destination are the same account."""
     return rules.check_self_transfer(source_tables(spark, source_dir))
 
 
 def rule_violation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations per (table, rule) over all nine rules, zero counts included."""
     return rules.rule_violation_summary(source_tables(spark, source_dir))
 
 
@@ -98,6 +109,7 @@ def read_passing(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split every source table into passing and quarantined rows; return the quarantined list."""
     return quarantine_split(source_tables(spark, source_dir), fresh_work_dir(spark, "quarantine"))
 
 
@@ -135,6 +147,7 @@ def deduplicate_sources(tables: dict[str, DataFrame], out_dir: str) -> DataFrame
 
 
 def source_deduplicate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write one de-duplicated table per source table and report rows in and out."""
     return deduplicate_sources(source_tables(spark, source_dir), fresh_work_dir(spark, "deduplicated"))
 
 
@@ -160,6 +173,7 @@ def future_dated_changes(tables: dict[str, DataFrame], as_of: dt.datetime = FUTU
 
 
 def future_dated_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored rows stamped after ``as_of``; such a row would freeze a refresh watermark."""
     return future_dated_changes(source_tables(spark, source_dir))
 
 
@@ -200,6 +214,7 @@ def status_transitions(transactions: DataFrame) -> DataFrame:
 
 
 def status_transition_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status changes between consecutive distinct stored versions of each transaction."""
     return status_transitions(Sources(spark, source_dir).transactions)
 
 
@@ -214,4 +229,5 @@ def late_arrivals(corrections: DataFrame) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per arrival day: corrections received, those over 24 hours late, and the longest delay."""
     return late_arrivals(Sources(spark, source_dir).status_corrections)

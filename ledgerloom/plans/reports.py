@@ -258,71 +258,88 @@ def reversal_rate_by_month_of(fact: DataFrame) -> DataFrame:
 # Jobs over a source snapshot directory. Each builds only the fact columns it reads.
 
 def monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SETTLED count and value per calendar month and type, sorted by month then type."""
     return monthly_volume_of(fact_transactions(Sources(spark, source_dir), needed=(), owner=False))
 
 
 def merchant_category_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SETTLED purchases per category with exact half-up average ticket, highest spend first."""
     return merchant_category_spend_of(fact_transactions(Sources(spark, source_dir), needed=("purchase",), owner=False))
 
 
 def cashout_fee_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cash-outs of any status per channel: count, fees, and fees above the transaction amount."""
     return cashout_fee_revenue_of(fact_transactions(Sources(spark, source_dir), needed=("cashout",), owner=False))
 
 
 def top_transfer_recipients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The k recipients of the most money in SETTLED transfers; ties by the lower id."""
     return top_transfer_recipients_of(fact_transactions(Sources(spark, source_dir), needed=("transfers",), owner=False))
 
 
 def age_band_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per age band over every type and status: distinct customers, transactions and value."""
     src = Sources(spark, source_dir)
     return age_band_activity_of(fact_transactions(src, needed=()), dim_customer(src.customers))
 
 
 def daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and value per calendar day, type and status."""
     return daily_volume_of(fact_transactions(Sources(spark, source_dir), needed=(), owner=False))
 
 
 def merchant_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SETTLED purchase spend per merchant, distinct paying cards, first and last purchase."""
     return merchant_spend_of(fact_transactions(Sources(spark, source_dir), needed=("purchase",), owner=False))
 
 
 def transfer_corridors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SETTLED transfer flows per (sender, recipient) pair."""
     return transfer_corridors_of(fact_transactions(Sources(spark, source_dir), needed=("transfers",), owner=False))
 
 
 def account_net_transfer_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per account: money sent and received in SETTLED transfers, and the net flow."""
     return account_net_transfer_flow_of(fact_transactions(Sources(spark, source_dir), needed=("transfers",), owner=False))
 
 
 def cashout_fee_anomaly_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cash-outs of any status whose fee is above the transaction amount."""
     return cashout_fee_anomaly_rows_of(fact_transactions(Sources(spark, source_dir), needed=("cashout",), owner=False))
 
 
 def account_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per account: counts by type, total and settled value, first and last activity."""
     return account_activity_summary_of(fact_transactions(Sources(spark, source_dir), needed=(), owner=False))
 
 
 def customer_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer with fact rows: name, age band, accounts used, transactions, value, last activity."""
     src = Sources(spark, source_dir)
     return customer_activity_summary_of(fact_transactions(src, needed=()), dim_customer(src.customers))
 
 
 def dormant_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ACTIVE accounts with no transaction in [as_of - days, as_of), with their last activity before as_of."""
     src = Sources(spark, source_dir)
     return dormant_active_accounts_of(fact_transactions(src, needed=(), owner=False), dim_account(src.accounts))
 
 
 def age_band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per age band."""
     return age_band_distribution_of(dim_customer(Sources(spark, source_dir).customers))
 
 
 def currency_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions and value per currency code and type, never converted."""
     return currency_mix_of(fact_transactions(Sources(spark, source_dir), needed=(), owner=False))
 
 
 def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact distinct customers and accounts with a SETTLED transaction per month."""
     return monthly_active_customers_of(fact_transactions(Sources(spark, source_dir), needed=()))
 
 
 def reversal_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of transactions ending REVERSED, and FAILED counts, per month and type."""
     return reversal_rate_by_month_of(fact_transactions(Sources(spark, source_dir), needed=(), owner=False))

@@ -307,6 +307,7 @@ def month_partitions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def month_partitioned_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the fact by calendar month and report each month's partition."""
     from ledgerloom.plans.model import fact_transactions
 
     path = f"{fresh_work_dir(spark, 'fact_by_month')}/fact_transactions"
