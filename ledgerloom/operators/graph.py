@@ -10,6 +10,8 @@ lineage (a lost executor recomputes one round, not the whole loop). Only one sca
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,38 +28,52 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _linked_to_smallest(pairs: DataFrame, larger_only: bool) -> DataFrame:
+    """Link the neighbours of every node to the smallest of the node and its neighbours.
+
+    ``larger_only`` relinks the neighbours above the node (the large-star step); otherwise
+    ``pairs`` holds only neighbours below it, and the node itself is relinked too (small-star).
+    """
+    smallest = pairs.groupBy("src").agg(F.min("dst").alias("low")).select(
+        F.col("src").alias("centre"), F.least("src", "low").alias("low"))
+    linked = pairs.join(smallest, pairs["src"] == smallest["centre"])
+    if larger_only:
+        return linked.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+    moved = linked.select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    own = smallest.select(F.col("centre").alias("src"), F.col("low").alias("dst"))
+    return moved.union(own).where(F.col("src") != F.col("dst")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) with component = the smallest node id connected to the node.
 
-    Direction is ignored. Labels start as the node itself and each round takes the minimum
-    over the node's own label and its neighbours' labels, until no label changes.
+    Direction is ignored and nodes with a null end are left out. Large-star and small-star
+    steps alternate until no link changes, which takes few rounds even on long chains; every
+    node then links straight to the smallest node of its component.
     """
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    nbrs = _checkpoint(both.where(F.col("src") != F.col("dst")).distinct().repartition("src"))
-    labels = _checkpoint(nodes_of(edges).select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offered = nbrs.join(labels, nbrs["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        step = labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-        nxt = _checkpoint(step.select(
-            "node",
-            F.when(F.col("offer").isNotNull() & (F.col("offer") < F.col("label")), F.col("offer"))
-            .otherwise(F.col("label")).alias("label"),
-            (F.col("offer").isNotNull() & (F.col("offer") < F.col("label"))).alias("changed"),
-        ))
-        labels = nxt.select("node", "label")
-        if nxt.where("changed").limit(1).count() == 0:
+    edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    nodes = nodes_of(edges)
+    links = _checkpoint(edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    state = None
+    while True:
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")), F.sum(F.hash("src", "dst").cast("long"))).first()
+        if now == state or now[0] == 0:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        state = now
+        both = links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        links = _checkpoint(_linked_to_smallest(_linked_to_smallest(both, True), False))
+    return nodes.join(links, nodes["node"] == links["src"], "left").select(
+        "node", F.coalesce("dst", "node").alias("component"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """(node, rank) for a weighted directed graph; ranks sum to 1.
 
     ``edges`` has (src, dst, weight). A node's out-weight is spread over its edges in
-    proportion to weight; nodes without out-edges spread their rank over all nodes. Rounds
-    stop when no rank changes by more than ``tol`` relative to its value.
+    proportion to weight; nodes without out-edges spread their rank over all nodes. Rounds go on
+    until no rank changes by more than ``tol`` relative to its value; each round shrinks the
+    change by ``damping`` at least, so this always comes.
     """
     spark = edges.sparkSession
     w = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w"))
@@ -74,7 +90,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rou
         return spark.createDataFrame([], "node string, rank double")
     ranks = _checkpoint(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
-    for _ in range(max_rounds):
+    while True:
         dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         contrib = probs.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("p") * F.col("rank")).alias("c")
@@ -93,21 +109,27 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rou
     return ranks.select("node", "rank")
 
 
-def bfs_hops(edges: DataFrame, source: str, max_rounds: int = 100_000) -> DataFrame:
-    """(node, hops): least number of directed edges from ``source`` to each reachable node."""
+#: Stored rounds of a search that are merged into one table once there are so many.
+_ROUNDS_PER_TABLE = 16
+
+
+def bfs_hops(edges: DataFrame, source: str) -> DataFrame:
+    """(node, hops): least number of directed edges from ``source`` to each reachable node.
+
+    Each round writes only the nodes it reaches first; the rounds' tables are merged now and then.
+    """
     spark = edges.sparkSession
     adj = _checkpoint(edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
                       .distinct().repartition("src"))
-    visited = spark.createDataFrame([(source, 0)], "node string, hops int")
-    visited = _checkpoint(visited)
-    frontier = visited.select("node")
+    frontier = _checkpoint(spark.createDataFrame([(source, 0)], "node string, hops int"))
+    visited = [frontier]
     hops = 0
-    for _ in range(max_rounds):
+    while not frontier.isEmpty():
         hops += 1
+        seen = reduce(DataFrame.unionByName, visited)
         reached = frontier.join(adj, frontier["node"] == adj["src"]).select(F.col("dst").alias("node")).distinct()
-        fresh = _checkpoint(reached.join(visited, "node", "left_anti"))
-        if fresh.limit(1).count() == 0:
-            break
-        visited = _checkpoint(visited.unionByName(fresh.select("node", F.lit(hops).alias("hops"))))
-        frontier = fresh
-    return visited
+        frontier = _checkpoint(reached.join(seen, "node", "left_anti").select("node", F.lit(hops).alias("hops")))
+        visited.append(frontier)
+        if len(visited) > _ROUNDS_PER_TABLE:
+            visited = [_checkpoint(reduce(DataFrame.unionByName, visited).repartition("node"))]
+    return reduce(DataFrame.unionByName, visited)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from oracle import duck
 
+from ledgerloom.operators.graph import bfs_hops, connected_components
 from ledgerloom.plans import network
 from ledgerloom.plans.model_sql import WITH_MODEL
 
@@ -88,3 +89,16 @@ def test_rank_matches_power_iteration(spark, request, data):
     for x in nodes:
         assert abs(got[x] - r[idx[x]]) <= 1e-3 * r[idx[x]]
     assert abs(sum(got.values()) - 1.0) < 1e-6
+
+
+def test_components_of_a_long_chain_and_a_star(spark):
+    chain = [(i, i + 1) for i in range(1500)]
+    star = [(5000, i) for i in range(5001, 5300)]
+    edges = spark.createDataFrame(chain + star + [(9000, 9000), (None, 3)], "src long, dst long")
+    got = dict(connected_components(edges).collect())
+    assert got == {**{i: 0 for i in range(1501)}, **{i: 5000 for i in range(5000, 5300)}, 9000: 9000}
+
+
+def test_hops_go_on_to_the_end_of_a_chain(spark):
+    edges = spark.createDataFrame([(f"n{i}", f"n{i + 1}") for i in range(40)], "src string, dst string")
+    assert dict(bfs_hops(edges, "n0").collect()) == {f"n{i}": i for i in range(41)}
