@@ -191,6 +191,12 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, slop:
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The rows of ``docs`` that repeat no passage of ``items``, with all their columns."""
+    found = contamination(docs, items, window).where("n_hit > 0").select(F.col("doc_id").alias("hit_id")).distinct()
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["hit_id"]), "left_anti")
+
+
 def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: words and items of the ``benchmark`` table that it repeats, word for word."""
     read = lambda table: spark.read.parquet(f"{source_dir}/{table}.parquet")

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.rows import keep_ids
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.session import checkpoint_root
 
@@ -174,6 +175,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs`` with the smallest doc_id of their group, with all their columns; a repeated doc_id stays once."""
+    groups = near_duplicates(docs, shingle_words, max_bits)
+    return keep_ids(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"))
+
+
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table: fingerprint and smallest linked doc_id per document."""
     return near_duplicates(spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text"))
