@@ -31,7 +31,7 @@ WINDOWS_AT_ONCE = 200_000
 #: Distinct item terms up to which the index leaves out all other terms; beyond it every term is stored.
 SELECTED_TERMS = 2_000_000
 #: Text that goes into one segment, and the empty positions between its documents.
-_SEGMENT_BYTES, _GAP = 8 << 20, 64
+_SEGMENT_BYTES, _GAP = 2 << 20, 64
 
 
 def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -86,7 +86,7 @@ def words(data: np.ndarray, offsets: np.ndarray, kept: np.ndarray = LETTERS_AND_
     after[last[last > 0] - 1] = False
     starts = np.flatnonzero(inside & ~before)
     ends = np.flatnonzero(inside & ~after) + 1
-    size = 1 << max(16, int(n).bit_length())
+    size = 1 << max(16, int(n - 1).bit_length())
     up, down = _powers(size)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_byte_values(fold_case)[data] * up[:n], out=sums[1:])
