@@ -86,13 +86,17 @@ def fact_rows(
 
     ``owner_join="left"`` keeps rows of unknown accounts with a null ``customer_id``, for
     targets that must let such a version replace an older one before it is filtered out.
+    Without ``accounts_current`` no account is looked up and all transactions stay; callers that
+    aggregate per account check the few accounts afterwards.
     ``details_unique`` says the detail frames already hold one row per key (see
     ``detail_lookups``), so they are joined as they are.
     """
     needed = set(needed)
     t = transactions.where(F.col("transaction_id").isNotNull())
-    owners = accounts_current.select("account_id", "customer_id")
-    j = t.join(owners, "account_id", owner_join)
+    if accounts_current is None:
+        j = t.withColumn("customer_id", F.lit(None).cast("string"))
+    else:
+        j = t.join(accounts_current.select("account_id", "customer_id"), "account_id", owner_join)
     for name, (key, cols) in DETAIL_COLUMNS.items():
         if name in needed:
             src_d = details[name]
@@ -131,18 +135,18 @@ def known_accounts(accounts: DataFrame) -> DataFrame:
 
 
 def fact_transactions(src: Sources, needed: Iterable[str] = ("purchase", "cashout", "transfers"),
-                      transactions: DataFrame | None = None, owner: bool = True) -> DataFrame:
+                      transactions: DataFrame | None = None, owner: bool | None = True) -> DataFrame:
     """The wide fact: one current row per transaction with its owner and details.
 
     ``owner=False`` is for jobs that never read ``customer_id``: the same rows are kept (a
     transaction stays when its account exists), but the account table is reduced to its
     distinct ids instead of resolving every account's current version, and ``customer_id``
-    is left null.
+    is left null. ``owner=None`` keeps transactions of unknown accounts too.
     """
     txn = current_rows(src.transactions if transactions is None else transactions, "transaction_id")
     return fact_rows(
         txn,
-        dim_account(src.accounts) if owner else known_accounts(src.accounts),
+        None if owner is None else dim_account(src.accounts) if owner else known_accounts(src.accounts),
         {"purchase": src.purchase, "cashout": src.cashout, "transfers": src.transfers},
         needed,
     )

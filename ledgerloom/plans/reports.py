@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import half_up_ratio, month_start, ntz
-from ledgerloom.plans.model import dim_account, dim_customer, fact_transactions
+from ledgerloom.plans.model import dim_account, dim_customer, fact_transactions, known_accounts
 from ledgerloom.sources.tables import Sources
 
 
@@ -310,7 +310,10 @@ def cashout_fee_anomaly_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def account_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per account: counts by type, total and settled value, first and last activity."""
-    return account_activity_summary_of(fact_transactions(Sources(spark, source_dir), needed=(), owner=False))
+    src = Sources(spark, source_dir)
+    # Busy accounts are summed per task before their one row meets the account table.
+    return account_activity_summary_of(fact_transactions(src, needed=(), owner=None)).join(
+        known_accounts(src.accounts), "account_id", "left_semi")
 
 
 def customer_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -322,7 +325,7 @@ def customer_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame
 def dormant_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """ACTIVE accounts with no transaction in [as_of - days, as_of), with their last activity before as_of."""
     src = Sources(spark, source_dir)
-    return dormant_active_accounts_of(fact_transactions(src, needed=(), owner=False), dim_account(src.accounts))
+    return dormant_active_accounts_of(fact_transactions(src, needed=(), owner=None), dim_account(src.accounts))
 
 
 def age_band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:

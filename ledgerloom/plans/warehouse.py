@@ -186,6 +186,21 @@ class RefreshResult:
     metrics: dict
 
 
+def only_looked_up(batch: DataFrame, lookups: Sources) -> Sources:
+    """``lookups`` reduced to the accounts and details that a batch of transactions names.
+
+    The keys of a small batch are sent to the scans of the lookup tables, so that only matching
+    rows are shuffled.
+    """
+    def named(table: str, key: str, by: str) -> DataFrame:
+        keys = batch.select(F.col(by).alias("__named")).distinct()
+        return lookups[table].join(keys, F.col(key) == F.col("__named"), "left_semi")
+
+    return lookups.override(
+        accounts=named("accounts", "account_id", "account_id"), purchase=named("purchase", "purchase_id", "reference_number"),
+        cashout=named("cashout", "cashout_id", "reference_number"), transfers=named("transfers", "transfer_id", "reference_number"))
+
+
 def refresh_warehouse(wh: Warehouse, changes: Sources, lookups: Sources | None = None) -> list[RefreshResult]:
     """One refresh of all three targets, each from its own watermark.
 
@@ -200,7 +215,8 @@ def refresh_warehouse(wh: Warehouse, changes: Sources, lookups: Sources | None =
         source = SOURCE_OF[target]
         batch = extract_changes(changes[source], wm, SOURCE_KEY[source])
         metrics = [fee_above_amount_metric()] if target == "fact_transactions" else []
-        res = table.append(target_rows(target, batch, lookups), metrics)
+        later = target == "fact_transactions" and wm > EPOCH
+        res = table.append(target_rows(target, batch, only_looked_up(batch, lookups) if later else lookups), metrics)
         quality = {k: v for k, v in res.metrics.items() if k != "rows"}
         if target == "fact_transactions" and res.rows:
             log.info("fact batch %s: %d rows, %d cash-outs with a fee above the amount",

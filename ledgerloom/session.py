@@ -23,32 +23,17 @@ RECOMMENDED_CONF = {
 }
 
 
-_fallback_root: str | None = None
-
-
-def use_work_root_when_unset(path: str) -> None:
-    """Name a folder for jobs to use only when the session names no checkpoint folder.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job output.
 
-    For applications and tests that run without a cluster configuration; a configured
-    ``spark.checkpoint.dir`` always wins.
+    It is the one that the cluster names in ``spark.checkpoint.dir``, or else a folder in the
+    warehouse of the session, which every executor reaches as well.
     """
-    global _fallback_root
-    _fallback_root = path
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job output."""
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None) or _fallback_root
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write need a shared folder "
-            "that every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/ledgerloom-work")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
