@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -303,8 +304,15 @@ def default_model() -> PieceModel:
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pieces of every document under merge-dropout, and whether decoding restores the text."""
-    model = default_model()
-    docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = docs.withColumn("pieces", encode(F.col("text"), model))
-    return coded.select("doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"),
-                        (decode(F.col("pieces"), model) == F.col("text")).alias("restored"))
+    model, made = default_model(), []
+
+    # One function encodes and decodes, so that no text is encoded twice.
+    @F.arrow_udf("struct<pieces array<int>, restored boolean>")
+    def coded(texts: pa.Array) -> pa.Array:
+        if not made:
+            made.append(Encoder(model))
+        pieces = made[0].encode(texts)
+        return pa.StructArray.from_arrays([pieces, pc.equal(decode_pieces(pieces, model), texts.fill_null(""))], ["pieces", "restored"])
+
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", coded(F.col("text")).alias("coded"))
+    return docs.select("doc_id", "coded.pieces", F.size("coded.pieces").cast("long").alias("n_pieces"), "coded.restored")
