@@ -3,15 +3,16 @@
 Layout of one table::
 
     <root>/gen=<g>/_batch_id=<n>/[txn_month=YYYYMM/]part-*.parquet
-    <root>/gen=<g>/_batch_id=<n>/_COMMITTED        written after the batch's Spark job commits
+    <root>/gen=<g>/_COMMITTED.<n>.<newest>.<epoch> written after the batch's Spark job commits
     <root>/_PUBLISHED_<g>                          marks generation g as the table's content
 
-* A refresh **appends** a batch to the current generation. Readers see only batches whose
-  ``_COMMITTED`` marker exists, so a job that stops part-way leaves nothing visible, and the
-  load watermark (read from the visible rows) never advances past a half-written batch. A
-  rerun writes a new batch id; it never reuses a directory a stopped run may have touched.
-* **Compaction** and **reset** write a new generation and then publish it by creating one
-  marker file. The previous generation stays readable until that moment.
+* A refresh **appends** a batch to the current generation. Readers see only batches that have
+  a commit marker, so a job that stops part-way leaves nothing visible. The marker's name holds
+  the batch's newest change time in microseconds and the stream epoch that wrote it (both may be
+  empty): one listing of the generation gives the batches, the load watermark and the progress.
+  A rerun writes a new batch id; it never reuses a directory a stopped run may have touched.
+* **Compaction**, **replacement** and **reset** write a new generation and then publish it by
+  creating one marker file. The previous generation stays readable until that moment.
 * Readers resolve versions with the latest-version rule (greatest ``updated_at``, the later
   batch winning ties), so repeated or superseded rows never show as duplicates.
 
@@ -21,6 +22,7 @@ on local disk, HDFS or an object store. One writer per table is assumed.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -32,9 +34,9 @@ from pyspark.sql import types as T
 from ledgerloom.operators.current import greatest_per_key
 
 BATCH_COL = "_batch_id"
-COMMIT_MARKER = "_COMMITTED"
-TAG_PREFIX = "_TAG_"
+COMMIT_PREFIX = "_COMMITTED."
 PUBLISH_PREFIX = "_PUBLISHED_"
+EPOCH = dt.datetime(1970, 1, 1)
 
 
 class FileStore:
@@ -54,10 +56,6 @@ class FileStore:
     def mkdirs(self, path: str) -> None:
         self.fs.mkdirs(self._Path(path))
 
-    def glob(self, pattern: str) -> list[str]:
-        found = self.fs.globStatus(self._Path(pattern))
-        return [str(s.getPath().toString()) for s in found] if found is not None else []
-
     def names(self, path: str) -> list[str]:
         p = self._Path(path)
         if not self.fs.exists(p):
@@ -68,6 +66,24 @@ class FileStore:
         self.fs.delete(self._Path(path), True)
 
 
+@dataclass(frozen=True)
+class Commit:
+    """What a commit marker says of its batch."""
+
+    batch_id: int
+    newest: dt.datetime | None
+    epoch: int | None
+
+    @classmethod
+    def parse(cls, name: str) -> Commit:
+        batch_id, newest, epoch = name[len(COMMIT_PREFIX):].split(".")
+        return cls(int(batch_id), EPOCH + dt.timedelta(microseconds=int(newest)) if newest else None, int(epoch) if epoch else None)
+
+    def name(self) -> str:
+        newest = "" if self.newest is None else (self.newest - EPOCH) // dt.timedelta(microseconds=1)
+        return f"{COMMIT_PREFIX}{self.batch_id}.{newest}.{'' if self.epoch is None else self.epoch}"
+
+
 @dataclass
 class AppendResult:
     batch_id: int | None
@@ -76,11 +92,15 @@ class AppendResult:
 
 
 class VersionedTable:
-    """A warehouse table of appended batches, read as one current row per key."""
+    """A warehouse table of appended batches, read as one current row per key.
+
+    ``order_columns`` are stored with the rows to decide between versions of equal time, and are
+    left out of what readers get; rows that come without them store nulls there.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
                  partition_by: str | None = None, version_order: Sequence[str] = ("updated_at",),
-                 batch_breaks_ties: bool = True):
+                 batch_breaks_ties: bool = True, order_columns: T.StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -88,6 +108,7 @@ class VersionedTable:
         self.partition_by = partition_by
         self.version_order = list(version_order)
         self.batch_breaks_ties = batch_breaks_ties
+        self._stored = T.StructType(schema.fields + (order_columns.fields if order_columns else []))
         self._fs = FileStore(spark, self.root)
 
     # -- generations ------------------------------------------------------------------------
@@ -127,12 +148,22 @@ class VersionedTable:
         prefix = f"{BATCH_COL}="
         return sorted(int(n[len(prefix):]) for n in self._fs.names(self._gen_dir(g)) if n.startswith(prefix))
 
-    def committed_batches(self) -> list[int]:
+    def commits(self) -> list[Commit]:
+        """The committed batches of the current generation, in the order of their ids."""
         g = self.generation()
-        if g is None:
-            return []
-        d = self._gen_dir(g)
-        return [b for b in self._batch_ids(g) if self._fs.exists(f"{d}/{BATCH_COL}={b}/{COMMIT_MARKER}")]
+        names = [] if g is None else self._fs.names(self._gen_dir(g))
+        return sorted((Commit.parse(n) for n in names if n.startswith(COMMIT_PREFIX)), key=lambda c: c.batch_id)
+
+    def committed_batches(self) -> list[int]:
+        return [c.batch_id for c in self.commits()]
+
+    def newest(self) -> dt.datetime | None:
+        """The greatest ``updated_at`` of the committed rows, from the commit markers."""
+        return max((c.newest for c in self.commits() if c.newest), default=None)
+
+    def has_epoch(self, epoch: int) -> bool:
+        """Whether the stream's micro-batch ``epoch``, or a later one, is committed."""
+        return any(c.epoch is not None and c.epoch >= epoch for c in self.commits())
 
     def _write(self, df: DataFrame, path: str) -> None:
         w = df.write.mode("errorifexists")
@@ -151,77 +182,80 @@ class VersionedTable:
         order = ["txn_month", "transaction_date", "transaction_id"]
         return with_month.repartitionByRange(*order).sortWithinPartitions(*order)
 
-    def has_tag(self, tag: str) -> bool:
-        """Whether a committed batch of the current generation carries ``tag``."""
-        g = self.generation()
-        if g is None:
-            return False
-        for hit in self._fs.glob(f"{self._gen_dir(g)}/{BATCH_COL}=*/{TAG_PREFIX}{tag}"):
-            if self._fs.exists(hit.rsplit("/", 1)[0] + f"/{COMMIT_MARKER}"):
-                return True
-        return False
-
-    def append(self, rows: DataFrame, metrics: Sequence = (), tag: str | None = None) -> AppendResult:
+    def _write_batch(self, rows: DataFrame, g: int, b: int, metrics: Sequence = ()) -> dict:
+        """Write the files of one batch; returns its row count, newest change time and metrics, taken on the way."""
+        rows = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in self._stored])
+        newest = F.max("updated_at") if "updated_at" in self._stored.names else F.lit(None).cast("timestamp_ntz")
+        obs = Observation(f"batch_{b}_{uuid.uuid4().hex[:8]}")
+        self._write(self.layout(rows).observe(obs, F.count(F.lit(1)).alias("rows"), newest.alias("newest"), *metrics),
+                    f"{self._gen_dir(g)}/{BATCH_COL}={b}")
+        return dict(obs.get)
+
+    def _commit(self, g: int, commit: Commit) -> None:
+        self._fs.touch(f"{self._gen_dir(g)}/{commit.name()}")
+
+    def append(self, rows: DataFrame, metrics: Sequence = (), epoch: int | None = None) -> AppendResult:
         """Append one batch; nothing becomes visible unless the whole batch is written.
 
         The batch is counted while it is written (an observation, no second pass). An empty
         batch leaves no trace: its directory, made by this call, is removed again.
 
-        ``tag`` makes the append idempotent: a batch tagged like an already committed one is
-        skipped. Stream jobs tag each micro-batch with its epoch, so a micro-batch replayed
-        after a restart is written once.
+        ``epoch`` makes the append idempotent: stream jobs give each micro-batch's number, which
+        only grows, so a micro-batch replayed after a restart is written once.
         """
-        if tag is not None and self.has_tag(tag):
+        if epoch is not None and self.has_epoch(epoch):
             return AppendResult(None, 0, {})
         g = self._ensure()
-        existing = self._batch_ids(g)
-        b = (existing[-1] + 1) if existing else 0
-        path = f"{self._gen_dir(g)}/{BATCH_COL}={b}"
-        obs = Observation(f"batch_{b}_{uuid.uuid4().hex[:8]}")
-        observed = self.layout(rows.select(*self.schema.fieldNames())).observe(
-            obs, F.count(F.lit(1)).alias("rows"), *metrics
-        )
-        self._write(observed, path)
-        got = obs.get
-        n = int(got.get("rows") or 0)
-        if n == 0 and tag is None:
-            self._fs.delete(path)
+        b = max(self._batch_ids(g), default=-1) + 1
+        got = self._write_batch(rows, g, b, metrics)
+        n, newest = int(got.pop("rows") or 0), got.pop("newest")
+        if n == 0 and epoch is None:
+            self._fs.delete(f"{self._gen_dir(g)}/{BATCH_COL}={b}")
             return AppendResult(None, 0, {k: (v or 0) for k, v in got.items()})
-        if tag is not None:
-            self._fs.touch(f"{path}/{TAG_PREFIX}{tag}")
-        self._fs.touch(f"{path}/{COMMIT_MARKER}")
-        return AppendResult(b, n, dict(got))
+        self._commit(g, Commit(b, newest, epoch))
+        return AppendResult(b, n, got)
 
     # -- reading ----------------------------------------------------------------------------
-    def read_versions(self) -> DataFrame:
-        """Every stored version in committed batches, with its ``_batch_id``."""
+    def _read_stored(self) -> DataFrame:
         batches = self.committed_batches()
-        cols = self.schema.fieldNames()
         if not batches:
-            empty = T.StructType(self.schema.fields + [T.StructField(BATCH_COL, T.IntegerType())])
-            return self.spark.createDataFrame([], empty)
+            return self.spark.createDataFrame([], T.StructType(self._stored.fields + [T.StructField(BATCH_COL, T.IntegerType())]))
         base = self._gen_dir(self.generation())
-        paths = [f"{base}/{BATCH_COL}={b}" for b in batches]
-        df = self.spark.read.option("basePath", base).parquet(*paths)
-        return df.select(*cols, F.col(BATCH_COL).cast("int").alias(BATCH_COL))
+        df = self.spark.read.option("basePath", base).parquet(*[f"{base}/{BATCH_COL}={b}" for b in batches])
+        return df.select(*self._stored.names, F.col(BATCH_COL).cast("int").alias(BATCH_COL))
 
-    def read_current(self, keys: Sequence[str] | None = None) -> DataFrame:
-        """One row per key: greatest ``updated_at``, the later batch winning ties."""
+    def read_versions(self) -> DataFrame:
+        """Every stored version in committed batches, with its ``_batch_id``."""
+        return self._read_stored().select(*self.schema.names, BATCH_COL)
+
+    def _resolve(self, keys: Sequence[str] | None, among: DataFrame | None = None) -> DataFrame:
         keys = list(keys or self.keys)
         if self.batch_breaks_ties:
             order = [self.version_order[0], BATCH_COL, *self.version_order[1:]]
         else:
             order = [*self.version_order, BATCH_COL]
-        cur = greatest_per_key(self.read_versions(), keys, order)
-        return cur.drop(BATCH_COL)
+        stored = self._read_stored()
+        return greatest_per_key(stored if among is None else stored.join(among, keys, "left_semi"), keys, order)
 
-    def compact(self, keys: Sequence[str] | None = None) -> int:
-        """Rewrite the current rows as a new generation and publish it in one step."""
-        current = self.read_current(keys)
-        gens = self._all_generations() + self._published()
-        g = max(gens + [-1]) + 1
-        path = f"{self._gen_dir(g)}/{BATCH_COL}=0"
-        self._write(self.layout(current.select(*self.schema.fieldNames())), path)
-        self._fs.touch(f"{path}/{COMMIT_MARKER}")
+    def read_current(self, keys: Sequence[str] | None = None, among: DataFrame | None = None) -> DataFrame:
+        """One row per key: greatest ``updated_at``, then the later batch unless the rows alone decide.
+
+        ``among`` holds the keys to look up; other rows are dropped before versions are compared.
+        """
+        return self._resolve(keys, among).select(*self.schema.names)
+
+    def replace(self, rows: DataFrame, epoch: int | None = None) -> int:
+        """Make ``rows`` the whole content of the table, in one step; they may derive from it.
+
+        The stream progress of the table is kept, or moved on to ``epoch``.
+        """
+        if epoch is None:
+            epoch = max((c.epoch for c in self.commits() if c.epoch is not None), default=None)
+        g = max(self._all_generations() + self._published() + [-1]) + 1
+        self._commit(g, Commit(0, self._write_batch(rows, g, 0)["newest"], epoch))
         self._publish(g)
         return g
+
+    def compact(self, keys: Sequence[str] | None = None) -> int:
+        """Rewrite the current rows as a new generation and publish it in one step."""
+        return self.replace(self._resolve(keys))

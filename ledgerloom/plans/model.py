@@ -18,6 +18,13 @@ from ledgerloom.operators.current import current_rows, one_row_per_key
 from ledgerloom.schemas import DEFAULT_AS_OF, WAREHOUSE_SCHEMAS
 from ledgerloom.sources.tables import Sources
 
+# Source values that decide between versions of equal time and that the targets' own columns no
+# longer tell: names before they are joined, and whether a text was null before it was filled.
+ORDER_COLUMNS = {
+    "dim_customer": "first_name string, last_name string, has_email boolean",
+    "fact_transactions": "has_card boolean, has_description boolean",
+}
+
 FACT_COLUMNS = WAREHOUSE_SCHEMAS["fact_transactions"].fieldNames()
 DIM_CUSTOMER_COLUMNS = WAREHOUSE_SCHEMAS["dim_customer"].fieldNames()
 
@@ -41,8 +48,11 @@ DETAIL_COLUMNS = {
 }
 
 
-def dim_customer_rows(customers: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Customer dimension rows: full name, age band at ``as_of``, a missing email as ''."""
+def dim_customer_rows(customers: DataFrame, as_of: dt.date = DEFAULT_AS_OF, order_columns: bool = False) -> DataFrame:
+    """Customer dimension rows: full name, age band at ``as_of``, a missing email as ''.
+
+    ``order_columns`` adds the source values that a stored table needs to compare versions.
+    """
     return customers.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
         full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
@@ -52,6 +62,7 @@ def dim_customer_rows(customers: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> D
         age_band(F.col("date_of_birth"), as_of).alias("age_band"),
         "created_at",
         "updated_at",
+        *(["first_name", "last_name", F.col("email").isNotNull().alias("has_email")] if order_columns else []),
     )
 
 
@@ -71,7 +82,7 @@ def fact_rows(
     details: dict[str, DataFrame],
     needed: Iterable[str] = ("purchase", "cashout", "transfers"),
     owner_join: str = "inner",
-    details_unique: bool = False,
+    order_columns: bool = False,
 ) -> DataFrame:
     """Fact rows for the given transaction rows (all versions present are kept).
 
@@ -88,8 +99,7 @@ def fact_rows(
     targets that must let such a version replace an older one before it is filtered out.
     Without ``accounts_current`` no account is looked up and all transactions stay; callers that
     aggregate per account check the few accounts afterwards.
-    ``details_unique`` says the detail frames already hold one row per key (see
-    ``detail_lookups``), so they are joined as they are.
+    ``order_columns`` adds the source values that a stored table needs to compare versions.
     """
     needed = set(needed)
     t = transactions.where(F.col("transaction_id").isNotNull())
@@ -99,9 +109,7 @@ def fact_rows(
         j = t.join(accounts_current.select("account_id", "customer_id"), "account_id", owner_join)
     for name, (key, cols) in DETAIL_COLUMNS.items():
         if name in needed:
-            src_d = details[name]
-            d = (src_d.select(key, *[s for s, _ in cols]) if details_unique
-                 else one_row_per_key(src_d, key, [s for s, _ in cols])).select(
+            d = one_row_per_key(details[name], key, [s for s, _ in cols]).select(
                 F.col(key).alias(f"__{name}_key"), *[F.col(s).alias(f) for s, f in cols]
             )
             j = j.join(d, j["reference_number"] == d[f"__{name}_key"], "left").drop(f"__{name}_key")
@@ -115,15 +123,11 @@ def fact_rows(
             out.append(F.coalesce(F.col(c), F.lit(0).cast("decimal(18,2)")).alias(c))
         else:
             out.append(F.col(c))
+    if order_columns:
+        out += [F.col("card_id").isNotNull().alias("has_card"), F.col("description").isNotNull().alias("has_description")]
     return j.select(*out)
 
 
-def detail_lookups(details: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """One row per key of each detail table, projected to the columns the fact takes."""
-    return {name: one_row_per_key(details[name], key, [s for s, _ in cols])
-            for name, (key, cols) in DETAIL_COLUMNS.items()}
-
-
 def _fact_type(col: str) -> str:
     return WAREHOUSE_SCHEMAS["fact_transactions"][col].dataType.simpleString()
 

@@ -1,8 +1,8 @@
 """Incremental warehouse refresh: watermarks, extraction, batches, corrections, compaction.
 
 Each warehouse target (customer dimension, account dimension, transaction fact) keeps its own
-load bookmark, read from the target itself: the newest ``updated_at`` among its visible rows,
-cut to whole seconds. A refresh extracts the source rows changed strictly after it,
+load bookmark, read from the target's commit markers: the newest ``updated_at`` among its visible
+rows, cut to whole seconds. A refresh extracts the source rows changed strictly after it,
 transforms them, and appends them as one batch. Readers resolve versions, so a rerun that
 fetches the newest second again adds no visible duplicates.
 """
@@ -15,12 +15,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.functions.columns import floor_to_second, ntz, year_month
 from ledgerloom.operators.current import current_rows, greatest_per_key
 from ledgerloom.operators.versioned import VersionedTable
-from ledgerloom.plans.model import dim_account, dim_customer_rows, fact_rows
-from ledgerloom.schemas import EPOCH, SOURCE_SCHEMAS, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
+from ledgerloom.plans.model import ORDER_COLUMNS, dim_account, dim_customer_rows, fact_rows
+from ledgerloom.schemas import DEFAULT_AS_OF, EPOCH, SOURCE_SCHEMAS, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
 from ledgerloom.session import fresh_work_dir
 from ledgerloom.sources.tables import Sources
 
@@ -31,13 +32,12 @@ TARGETS = ("dim_customer", "dim_account", "fact_transactions")
 SOURCE_OF = {"dim_customer": "customers", "dim_account": "accounts", "fact_transactions": "transactions"}
 SOURCE_KEY = {"customers": "customer_id", "accounts": "account_id", "transactions": "transaction_id"}
 
-# Tie order of versions with equal updated_at: the source row's columns left to right, as far
-# as the target holds them.
+# Order of versions: updated_at, then the source row's columns left to right, nulls lowest.
 VERSION_ORDER = {
-    "dim_customer": ("updated_at", "full_name", "email", "phone_number", "date_of_birth", "created_at"),
+    "dim_customer": ("updated_at", "first_name", "last_name", "has_email", "email", "phone_number", "date_of_birth", "created_at"),
     "dim_account": ("updated_at",),
-    "fact_transactions": ("updated_at", "account_id", "card_id", "reference_number", "transaction_type",
-                          "amount", "currency_code", "transaction_date", "status", "description"),
+    "fact_transactions": ("updated_at", "account_id", "has_card", "card_id", "reference_number", "transaction_type",
+                          "amount", "currency_code", "transaction_date", "status", "has_description", "description"),
 }
 
 
@@ -154,8 +154,14 @@ class Warehouse:
             self.spark, f"{self.root.rstrip('/')}/{name}", WAREHOUSE_SCHEMAS[name], WAREHOUSE_KEYS[name],
             partition_by="txn_month" if name == "fact_transactions" else None,
             version_order=VERSION_ORDER[name],
+            order_columns=T.StructType.fromDDL(ORDER_COLUMNS[name]) if name in ORDER_COLUMNS else None,
         )
 
+    def watermark(self, name: str) -> dt.datetime:
+        """Where the next extract of a target starts: its newest change time, as ``watermark_of`` cuts it."""
+        newest = self.table(name).newest()
+        return EPOCH if newest is None or newest < WATERMARK_FLOOR else newest.replace(microsecond=0)
+
     def reset(self) -> None:
         """Empty all three tables (a new, empty generation each)."""
         for t in TARGETS:
@@ -169,12 +175,13 @@ def fee_above_amount_metric():
 def target_rows(target: str, batch: DataFrame, lookups: Sources, as_of: dt.date | None = None) -> DataFrame:
     """Transform one target's extracted source rows into the target's columns."""
     if target == "dim_customer":
-        return dim_customer_rows(batch) if as_of is None else dim_customer_rows(batch, as_of)
+        return dim_customer_rows(batch, as_of or DEFAULT_AS_OF, order_columns=True)
     if target == "dim_account":
         return batch
     return fact_rows(
         batch, dim_account(lookups.accounts),
         {"purchase": lookups.purchase, "cashout": lookups.cashout, "transfers": lookups.transfers},
+        order_columns=True,
     )
 
 
@@ -211,13 +218,13 @@ def refresh_warehouse(wh: Warehouse, changes: Sources, lookups: Sources | None =
     results = []
     for target in TARGETS:
         table = wh.table(target)
-        wm = read_watermark(table.read_versions())
+        wm = wh.watermark(target)
         source = SOURCE_OF[target]
         batch = extract_changes(changes[source], wm, SOURCE_KEY[source])
         metrics = [fee_above_amount_metric()] if target == "fact_transactions" else []
         later = target == "fact_transactions" and wm > EPOCH
         res = table.append(target_rows(target, batch, only_looked_up(batch, lookups) if later else lookups), metrics)
-        quality = {k: v for k, v in res.metrics.items() if k != "rows"}
+        quality = res.metrics
         if target == "fact_transactions" and res.rows:
             log.info("fact batch %s: %d rows, %d cash-outs with a fee above the amount",
                      res.batch_id, res.rows, int(quality.get("fee_gt_amount") or 0))
@@ -236,11 +243,10 @@ def warehouse_status(wh: Warehouse, results: list[RefreshResult] | None = None)
         # key columns only) gives the number of visible rows without resolving versions.
         cur = table.read_versions().select(*table.keys).distinct().agg(
             F.count(F.lit(1)).cast("bigint").alias("current_rows"))
-        wm = watermark_of(table.read_versions())
-        parts.append(cur.crossJoin(wm).select(
+        parts.append(cur.select(
             F.lit(target).alias("table_name"),
             F.lit(written.get(target, 0)).cast("bigint").alias("rows_written"),
-            "current_rows", "watermark",
+            "current_rows", ntz(wh.watermark(target)).alias("watermark"),
         ))
     out = parts[0]
     for p in parts[1:]:

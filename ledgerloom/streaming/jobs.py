@@ -3,40 +3,34 @@
 A feed is a folder that producers drop Parquet files into (any order, any batching,
 redeliveries allowed). Each job reads its feed with ``readStream``, keeps its progress in a
 checkpoint folder, and writes exactly once: micro-batches are appended to versioned tables
-with their epoch as an idempotency tag (a replayed epoch is skipped), file sinks rely on the
-sink's own commit log, and keyed state lives in the state store.
+with their epoch (a replayed epoch is skipped), and file sinks rely on the sink's own commit log.
 
 Results are order-independent by construction: targets keep every arriving version and
-resolve the newest one by a total order on the row, or state merges versions by the same
-order, so arrival order, batch sizes and restarts do not change the final answer.
+resolve the newest one by a total order on the row, so arrival order, batch sizes and restarts
+do not change the final answer. Tables that grow by one batch per micro-batch are compacted
+each time they hold ``COMPACT_AFTER`` batches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import sys
-from collections.abc import Callable, Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerloom.functions.columns import floor_to_hour, month_start
 from ledgerloom.operators import rules
-from ledgerloom.operators.current import current_rows
-from ledgerloom.operators.versioned import FileStore, VersionedTable
-from ledgerloom.plans.model import detail_lookups, dim_account, fact_rows
+from ledgerloom.operators.current import current_rows, greatest_per_key
+from ledgerloom.operators.versioned import VersionedTable
+from ledgerloom.plans.model import ORDER_COLUMNS, dim_account, fact_rows
+from ledgerloom.plans.warehouse import VERSION_ORDER, only_looked_up
 from ledgerloom.schemas import CORRECTIONS_SCHEMA, SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
 from ledgerloom.sources.tables import Sources
 
-# The keyed-state function runs in Python workers; ship this module's code with it so that
-# workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+COMPACT_AFTER = 100
 
 TXN_COLS = SOURCE_SCHEMAS["transactions"].fieldNames()
 # Versions of one transaction compare by updated_at, then the remaining columns left to right.
@@ -63,14 +57,17 @@ def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], Non
 
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write a static lookup once and read it back, so micro-batches do not recompute it.
+    """Write a static lookup once per run and read it back, so micro-batches do not recompute it."""
+    path = f"{path}/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-    A restarted job finds the lookup its earlier run completed and reuses it.
-    """
-    spark = df.sparkSession
-    if not FileStore(spark, path).exists(f"{path}/_SUCCESS"):
-        df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+
+def _append(table: VersionedTable, rows: DataFrame, epoch: int) -> None:
+    """Append a micro-batch once, and compact a table that has grown to many batches."""
+    table.append(rows, epoch=epoch)
+    if len(table.commits()) >= COMPACT_AFTER:
+        table.compact()
 
 
 # --------------------------------------------------------------------------------------------
@@ -78,24 +75,25 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
 
 def fact_target(spark: SparkSession, root: str) -> VersionedTable:
     """The streamed fact: newest version per transaction, ties by the row itself (not by arrival)."""
-    order = ["updated_at", "account_id", "card_id", "reference_number", "transaction_type", "amount",
-             "currency_code", "transaction_date", "status", "description"]
     return VersionedTable(spark, root, WAREHOUSE_SCHEMAS["fact_transactions"], ["transaction_id"],
-                          version_order=order, batch_breaks_ties=False)
+                          version_order=VERSION_ORDER["fact_transactions"], batch_breaks_ties=False,
+                          order_columns=T.StructType.fromDDL(ORDER_COLUMNS["fact_transactions"]))
 
 
 def stream_fact_upsert(spark: SparkSession, feed_dir: str, lookups: Sources, work_dir: str,
                        max_files: int | None = None) -> DataFrame:
-    """Keep the fact current from the transactions change feed; returns the target's current rows."""
-    owners = _materialize(dim_account(lookups.accounts).select("account_id", "customer_id"), f"{work_dir}/owners")
-    raw = {"purchase": lookups.purchase, "cashout": lookups.cashout, "transfers": lookups.transfers}
-    details = {name: _materialize(df, f"{work_dir}/{name}") for name, df in detail_lookups(raw).items()}
+    """Keep the fact current from the transactions change feed; returns the target's current rows.
+
+    Each micro-batch looks up only the accounts and details that its transactions name.
+    """
     target = fact_target(spark, f"{work_dir}/fact")
 
     def merge(batch: DataFrame, epoch: int) -> None:
         # Versions of unknown accounts are kept (null customer) so that they still replace
         # older versions; the read below leaves such transactions out, as the fact does.
-        target.append(fact_rows(batch, owners, details, owner_join="left", details_unique=True), tag=str(epoch))
+        named = only_looked_up(batch, lookups)
+        details = {"purchase": named.purchase, "cashout": named.cashout, "transfers": named.transfers}
+        _append(target, fact_rows(batch, dim_account(named.accounts), details, owner_join="left", order_columns=True), epoch)
 
     run_until_drained(read_feed(spark, feed_dir, SOURCE_SCHEMAS["transactions"], max_files), merge, f"{work_dir}/checkpoint")
     return target.read_current().where(F.col("customer_id").isNotNull())
@@ -104,110 +102,55 @@ def stream_fact_upsert(spark: SparkSession, feed_dir: str, lookups: Sources, wor
 # --------------------------------------------------------------------------------------------
 # Monthly volume with retraction of replaced versions.
 
-_DELTA_SCHEMA = "month date, transaction_type string, d_count long, d_amount decimal(28,2)"
-_STATE_SCHEMA = "version string"
-
-
-def _part(v) -> tuple:
-    """One column of a version's sort key: nulls lowest, then the value."""
-    if v is None or v is pd.NaT or (isinstance(v, float) and pd.isna(v)):
-        return (0,)
-    if isinstance(v, pd.Timestamp):
-        return (1, int(v.value // 1000))
-    if isinstance(v, dt.datetime):
-        return (1, int((v - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1)))
-    if isinstance(v, dt.date):
-        return (1, v.toordinal())
-    return (1, v)
-
-
-def _order_key(row: dict) -> tuple:
-    """Total order of transaction versions: updated_at, then the other columns left to right."""
-    return tuple(_part(row.get(c)) for c in TXN_ORDER)
-
-
-def _encode(key: tuple, contrib) -> str:
-    parts = [[0] if len(p) == 1 else [1, "d", str(p[1])] if isinstance(p[1], Decimal) else [1, "v", p[1]]
-             for p in key]
-    return json.dumps({"k": parts, "c": contrib})
-
-
-def _decode(text: str):
-    d = json.loads(text)
-    key = tuple((0,) if p[0] == 0 else (1, Decimal(p[2]) if p[1] == "d" else p[2]) for p in d["k"])
-    return key, d["c"]
-
-
-def _volume_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per transaction: keep the newest version seen; emit the change of its report contribution."""
-    best_key, best_contrib = (None, None)
-    if state.exists:
-        best_key, best_contrib = _decode(state.get[0])
-    old_contrib = best_contrib
-    for pdf in batches:
-        for row in pdf.to_dict("records"):
-            k = _order_key(row)
-            if best_key is None or k > best_key:
-                best_key = k
-                best_contrib = ([str(row["month"])[:10], row["transaction_type"], str(row["amount"])]
-                                if row.get("status") == "SETTLED" and row.get("known") else None)
-    if best_key is None:
-        return
-    state.update((_encode(best_key, best_contrib),))
-    out = []
-    if old_contrib != best_contrib:
-        if old_contrib is not None:
-            out.append((dt.date.fromisoformat(old_contrib[0]), old_contrib[1], -1, -Decimal(old_contrib[2])))
-        if best_contrib is not None:
-            out.append((dt.date.fromisoformat(best_contrib[0]), best_contrib[1], 1, Decimal(best_contrib[2])))
-    if out:
-        yield pd.DataFrame(out, columns=["month", "transaction_type", "d_count", "d_amount"])
+REPORT_SCHEMA = T.StructType([
+    T.StructField("month", T.DateType()), T.StructField("transaction_type", T.StringType()),
+    T.StructField("txn_count", T.LongType()), T.StructField("total_amount", T.DecimalType(28, 2)),
+])
+
+
+def _volume_changes(before: DataFrame, arrived: DataFrame, order: list[str]) -> DataFrame:
+    """Rows to add to the report: each arrived version that is newer than the one before it, and that one taken back."""
+    def row(of: str) -> Column:
+        return F.struct(*[F.col(f"{of}.{c}") for c in order])
+
+    def volume(of: str, sign: int) -> Column:
+        return F.when((F.col(f"{of}.status") == "SETTLED") & F.col(f"{of}.known"), F.struct(
+            month_start(F.col(f"{of}.transaction_date")).alias("month"), F.col(f"{of}.transaction_type").alias("transaction_type"),
+            F.lit(sign).cast("bigint").alias("txn_count"), (F.col(f"{of}.amount") * sign).cast("decimal(28,2)").alias("total_amount")))
+
+    pairs = arrived.alias("new").join(before.alias("old"), F.col("new.transaction_id") == F.col("old.transaction_id"), "left")
+    newer = pairs.where(F.col("old.transaction_id").isNull() | (row("new") > row("old")))
+    return newer.select(F.explode(F.array(volume("new", 1), volume("old", -1))).alias("change")).where(F.col("change").isNotNull()).select("change.*")
 
 
 def stream_monthly_volume(spark: SparkSession, feed_dir: str, lookups: Sources, work_dir: str,
                           max_files: int | None = None) -> DataFrame:
     """Maintain the monthly settled-volume report from the transactions feed.
 
-    Keyed state holds each transaction's newest version; when a newer version arrives, the
-    old contribution is retracted and the new one added. Micro-batch deltas are summed into
-    the report, which is rewritten (it is small: months x types) after every micro-batch.
+    A table holds each transaction's newest version so far. A micro-batch looks up the stored
+    versions of its own transactions, takes their volume back from the report and adds that of
+    the versions that are newest now. The report (months x types) is then replaced in one step.
+    It is written before the versions are, so a replayed micro-batch finds what it found first.
     """
-    owners = _materialize(dim_account(lookups.accounts).select("account_id", F.lit(True).alias("known")),
-                          f"{work_dir}/owners")
-    stream = read_feed(spark, feed_dir, SOURCE_SCHEMAS["transactions"], max_files)
-    versions = (
-        stream.where(F.col("transaction_id").isNotNull())
-        .join(owners, "account_id", "left")
-        .withColumn("month", month_start(F.col("transaction_date")))
-        .select("transaction_id", *[c for c in TXN_COLS if c != "transaction_id"], "month",
-                F.coalesce(F.col("known"), F.lit(False)).alias("known"))
-    )
-    deltas = versions.groupBy("transaction_id").applyInPandasWithState(
-        _volume_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    log = VersionedTable(spark, f"{work_dir}/deltas",
-                         T.StructType.fromDDL(_DELTA_SCHEMA + ", epoch long"), ["month", "transaction_type", "epoch"])
-    report_path = f"{work_dir}/report"
+    owners = _materialize(lookups.accounts.where(F.col("account_id").isNotNull()).select("account_id").distinct(), f"{work_dir}/owners")
+    order = [*TXN_ORDER, "known"]
+    seen = VersionedTable(spark, f"{work_dir}/versions", T.StructType(SOURCE_SCHEMAS["transactions"].fields + [T.StructField("known", T.BooleanType())]),
+                          ["transaction_id"], version_order=order, batch_breaks_ties=False)
+    report = VersionedTable(spark, f"{work_dir}/report", REPORT_SCHEMA, ["month", "transaction_type"])
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        per_group = batch.groupBy("month", "transaction_type").agg(
-            F.sum("d_count").alias("d_count"), F.sum("d_amount").cast("decimal(28,2)").alias("d_amount")
-        ).withColumn("epoch", F.lit(epoch).cast("long"))
-        log.append(per_group, tag=str(epoch))
-        report = _report_from_log(log)
-        report.write.mode("overwrite").parquet(f"{report_path}/epoch={epoch}")
-
-    run_until_drained(deltas, fold, f"{work_dir}/checkpoint")
-    return _report_from_log(log)
-
+        arrived = greatest_per_key(batch.join(owners.withColumn("known", F.lit(True)), "account_id", "left")
+                                   .select(*TXN_COLS, F.coalesce("known", F.lit(False)).alias("known")), ["transaction_id"], order)
+        if not report.has_epoch(epoch):
+            before = seen.read_current(among=batch.select("transaction_id").distinct())
+            changed = report.read_versions().select(*REPORT_SCHEMA.names).unionByName(_volume_changes(before, arrived, order))
+            report.replace(changed.groupBy("month", "transaction_type").agg(
+                F.sum("txn_count").alias("txn_count"), F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"))
+                .where(F.col("txn_count") > 0), epoch)
+        _append(seen, arrived, epoch)
 
-def _report_from_log(log: VersionedTable) -> DataFrame:
-    return (
-        log.read_versions().groupBy("month", "transaction_type")
-        .agg(F.sum("d_count").cast("bigint").alias("txn_count"), F.sum("d_amount").cast("decimal(28,2)").alias("total_amount"))
-        .where(F.col("txn_count") > 0)
-        .orderBy("month", "transaction_type")
-    )
+    run_until_drained(read_feed(spark, feed_dir, SOURCE_SCHEMAS["transactions"], max_files), fold, f"{work_dir}/checkpoint")
+    return report.read_versions().select(*REPORT_SCHEMA.names).orderBy("month", "transaction_type")
 
 
 # --------------------------------------------------------------------------------------------
@@ -247,29 +190,25 @@ def stream_apply_corrections(spark: SparkSession, feed_dir: str, transactions: D
                              max_files: int | None = None) -> DataFrame:
     """Apply status corrections continuously; returns the corrected current transactions.
 
-    Each micro-batch keeps its applicable corrections (known transaction, effective strictly
-    after the transaction's current change time) and upserts the best one per transaction
-    into a winners table ordered by (corrected_at, received_at, correction_id). The order is
-    total, so the result does not depend on arrival order.
+    Each micro-batch upserts its newest correction per transaction into a table ordered by
+    (corrected_at, received_at, correction_id), without looking at the transactions. A correction
+    applies when it is effective strictly after its transaction's current change time; if the
+    newest does not, no older one does, so the rule is checked once, when the result is read.
     """
-    current = _materialize(current_rows(transactions, "transaction_id"), f"{work_dir}/current")
-    stamps = current.select("transaction_id", F.col("updated_at").alias("__current_at"))
-    winners = VersionedTable(spark, f"{work_dir}/winners", WINNER_SCHEMA, ["transaction_id"],
-                             version_order=["updated_at", "received_at", "correction_id", "new_status"],
-                             batch_breaks_ties=False)
+    newest = VersionedTable(spark, f"{work_dir}/winners", WINNER_SCHEMA, ["transaction_id"],
+                            version_order=["updated_at", "received_at", "correction_id", "new_status"],
+                            batch_breaks_ties=False)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        applicable = batch.distinct().join(stamps, "transaction_id").where(F.col("corrected_at") > F.col("__current_at"))
-        best = applicable.groupBy("transaction_id").agg(
-            F.max(F.struct("corrected_at", "received_at", "correction_id", "new_status")).alias("w")
-        ).select("transaction_id", F.col("w.corrected_at").alias("updated_at"), "w.received_at", "w.correction_id", "w.new_status")
-        winners.append(best, tag=str(epoch))
+        rows = batch.select("transaction_id", F.col("corrected_at").alias("updated_at"), "received_at", "correction_id", "new_status")
+        _append(newest, greatest_per_key(rows, ["transaction_id"], newest.version_order), epoch)
 
     run_until_drained(read_feed(spark, feed_dir, CORRECTIONS_SCHEMA, max_files), upsert, f"{work_dir}/checkpoint")
-    w = winners.read_current().select(
-        "transaction_id", F.col("updated_at").alias("__w_at"), F.col("new_status").alias("__w_status"), "correction_id"
+    w = newest.read_current().select(
+        F.col("transaction_id").alias("__w_id"), F.col("updated_at").alias("__w_at"), F.col("new_status").alias("__w_status"), "correction_id"
     )
-    j = current.join(w, "transaction_id", "left")
+    current = current_rows(transactions, "transaction_id")
+    j = current.join(w, (F.col("transaction_id") == F.col("__w_id")) & (F.col("__w_at") > F.col("updated_at")), "left")
     has = F.col("__w_at").isNotNull()
     cols = []
     for c in TXN_COLS:
@@ -322,9 +261,10 @@ def stream_hourly_corrections(spark: SparkSession, feed_dir: str, work_dir: str,
 
     A row counts in its window [h, h+1h) of ``corrected_at`` when its ``received_at`` is at
     most ``lateness`` after the window's end; later rows are dropped. Redelivered rows count
-    once (the stream remembers correction ids). Each micro-batch adds its per-window counts
-    to a log; a window is final, and is written to the closed-window table once, when the
-    feed's arrival clock (greatest received_at seen) has passed its acceptance deadline.
+    once (the stream remembers correction ids). Each micro-batch adds its counts to the table of
+    totals, which is small (one row per hour). A window is final, and is written to the
+    closed-window table once, when the feed's arrival clock (greatest received_at seen) has passed
+    its acceptance deadline. The feed delivers files in the order of arrival.
     """
     late_us = int(lateness.total_seconds() * 1_000_000)
     window_start = floor_to_hour(F.col("corrected_at"))
@@ -335,40 +275,33 @@ def stream_hourly_corrections(spark: SparkSession, feed_dir: str, work_dir: str,
         .withColumn("window_start", window_start)
         .withColumn("deadline", deadline)
     )
-    log_schema = T.StructType.fromDDL(
-        "window_start timestamp_ntz, corrections long, reversals long, clock timestamp_ntz, epoch long")
-    log = VersionedTable(spark, f"{work_dir}/counts", log_schema, ["window_start", "epoch"])
-    closed = VersionedTable(spark, f"{work_dir}/closed",
-                            T.StructType.fromDDL("window_start timestamp_ntz, corrections long, reversals long"),
-                            ["window_start"])
+    window = "window_start timestamp_ntz, corrections bigint, reversals bigint"
+    # The clock is kept as the row without a window.
+    totals = VersionedTable(spark, f"{work_dir}/totals", T.StructType.fromDDL(f"{window}, clock timestamp_ntz"), ["window_start"])
+    closed = VersionedTable(spark, f"{work_dir}/closed", T.StructType.fromDDL(window), ["window_start"])
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        clock = batch.agg(F.max("received_at").alias("clock"))
-        counted = batch.where(F.col("received_at") <= F.col("deadline")).groupBy("window_start").agg(
-            F.count(F.lit(1)).alias("corrections"),
-            F.count_if(F.col("new_status") == "REVERSED").alias("reversals"),
-        )
-        marker = clock.select(F.lit(None).cast("timestamp_ntz").alias("window_start"),
-                              F.lit(0).cast("long").alias("corrections"), F.lit(0).cast("long").alias("reversals"), "clock")
-        entries = counted.crossJoin(clock).unionByName(marker).withColumn("epoch", F.lit(epoch).cast("long"))
-        log.append(entries, tag=str(epoch))
-        totals = _window_totals(log)
-        now = log.read_versions().agg(F.max("clock").alias("now"))
-        done = closed.read_versions().select("window_start")
+        if not totals.has_epoch(epoch):
+            counted = F.when(F.col("received_at") <= F.col("deadline"), F.col("window_start"))
+            added = batch.select(counted.alias("window_start"), F.lit(1).cast("bigint").alias("corrections"),
+                                 F.when(F.col("new_status") == "REVERSED", 1).otherwise(0).cast("bigint").alias("reversals"),
+                                 F.col("received_at").alias("clock"))
+            clock = added.select(F.lit(None).cast("timestamp_ntz").alias("window_start"), F.lit(0).cast("bigint").alias("corrections"),
+                                 F.lit(0).cast("bigint").alias("reversals"), "clock")
+            all_rows = totals.read_versions().drop("_batch_id").unionByName(added.where(F.col("window_start").isNotNull())).unionByName(clock)
+            totals.replace(all_rows.groupBy("window_start").agg(
+                F.sum("corrections").alias("corrections"), F.sum("reversals").alias("reversals"), F.max("clock").alias("clock")), epoch)
+        now = totals.read_versions().where(F.col("window_start").isNull()).select(F.col("clock").alias("now"))
         newly_closed = (
-            totals.crossJoin(now)
+            _window_totals(totals).crossJoin(now)
             .where(F.col("window_start") + F.expr(f"INTERVAL {late_us + 3_600_000_000} MICROSECONDS") < F.col("now"))
-            .join(done, "window_start", "left_anti").drop("now")
+            .join(closed.read_versions().select("window_start"), "window_start", "left_anti").drop("now")
         )
-        closed.append(newly_closed, tag=str(epoch))
+        _append(closed, newly_closed, epoch)
 
     run_until_drained(rows, fold, f"{work_dir}/checkpoint")
-    return _window_totals(log)
+    return _window_totals(totals)
 
 
-def _window_totals(log: VersionedTable) -> DataFrame:
-    return (
-        log.read_versions().where(F.col("window_start").isNotNull())
-        .groupBy("window_start")
-        .agg(F.sum("corrections").cast("bigint").alias("corrections"), F.sum("reversals").cast("bigint").alias("reversals"))
-    )
+def _window_totals(totals: VersionedTable) -> DataFrame:
+    return totals.read_versions().where(F.col("window_start").isNotNull()).select("window_start", "corrections", "reversals")

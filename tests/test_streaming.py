@@ -5,7 +5,9 @@ from decimal import Decimal
 
 import pytest
 from oracle import rows_of
+from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import ntz
 from ledgerloom.operators.versioned import VersionedTable
 from ledgerloom.plans import integrity, model, reports
 from ledgerloom.plans.warehouse import corrected_transactions
@@ -86,10 +88,36 @@ def test_hourly_windows_drop_rows_over_a_day_late(spark):
     assert [(r.window_start, r.corrections, r.reversals) for r in out.collect()] == [(h, 2, 1)]
 
 
-def test_tagged_append_is_written_once(spark):
+def test_closed_windows_equal_the_final_totals(spark, src):
+    work = fresh_work_dir(spark, "hourly")
+    received = [r.received_at for r in src.status_corrections.select("received_at").orderBy("received_at").collect()]
+    bounds = [received[0], received[len(received) // 3], received[2 * len(received) // 3], dt.datetime(2999, 1, 1)]
+    for low, high in zip(bounds, bounds[1:]):
+        src.status_corrections.where((F.col("received_at") >= ntz(low)) & (F.col("received_at") < ntz(high))) \
+            .coalesce(1).write.mode("append").parquet(f"{work}/feed")
+        out = jobs.stream_hourly_corrections(spark, f"{work}/feed", f"{work}/job", max_files=1)
+    totals = {tuple(r) for r in out.collect()}
+    closed = spark.read.option("recursiveFileLookup", True).parquet(f"{work}/job/closed").collect()
+    assert closed and {tuple(r) for r in closed} <= totals and len({r.window_start for r in closed}) == len(closed)
+    last = received[-1] - dt.timedelta(hours=25)
+    assert {r[0] for r in totals if r[0] < last} == {r.window_start for r in closed}
+
+
+def test_lookups_are_read_anew_by_each_run(spark, src):
+    work = fresh_work_dir(spark, "lookups")
+    src.transactions.coalesce(1).write.parquet(f"{work}/feed/1")
+    none = src.override(accounts=src.accounts.limit(0))
+    assert jobs.stream_fact_upsert(spark, f"{work}/feed/*", none, f"{work}/job").count() == 0
+    src.transactions.coalesce(1).write.parquet(f"{work}/feed/2")
+    _same(jobs.stream_fact_upsert(spark, f"{work}/feed/*", src, f"{work}/job"), model.fact_transactions(src))
+
+
+def test_replayed_epoch_is_written_once_also_after_compaction(spark):
     schema = SOURCE_SCHEMAS["accounts"]
     t = VersionedTable(spark, fresh_work_dir(spark, "tag"), schema, ["account_id"])
     row = [("A1", "C1", "N1", "CURRENT", "IQD", Decimal("1.00"), "ACTIVE", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1))]
-    assert t.append(spark.createDataFrame(row, schema), tag="7").rows == 1
-    assert t.append(spark.createDataFrame(row, schema), tag="7").rows == 0
+    assert t.append(spark.createDataFrame(row, schema), epoch=7).rows == 1
+    assert t.append(spark.createDataFrame(row, schema), epoch=7).rows == 0
+    t.compact()
+    assert t.append(spark.createDataFrame(row, schema), epoch=7).rows == 0
     assert t.read_versions().count() == 1

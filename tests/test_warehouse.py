@@ -121,6 +121,26 @@ def test_rerun_adds_no_visible_duplicates(spark, sf001):
         assert r.rows_written <= fetched.count()
 
 
+def test_visible_rows_equal_the_model_also_on_ties(spark, odd):
+    """Made-up ties of equal time: a null against an empty text, and names that join to the same full name."""
+    from ledgerloom.plans import model
+    from ledgerloom.sources.tables import Sources
+
+    src, ts = Sources(spark, odd), dt.datetime(2024, 1, 1)
+    account = src.accounts.where("account_id is not null").first().account_id
+    txn = [("TIE", account, card, "R", "PURCHASE", Decimal("1.00"), "IQD", ts, ts, status, None) for card, status in ((None, "SETTLED"), ("", "FAILED"))]
+    people = [("TIE", first, last, mail, phone, None, ts, ts) for first, last, mail, phone in (("Ann", "B C", None, "1"), ("Ann B", "C", "", "0"))]
+    src = src.override(transactions=src.transactions.unionByName(_txn(spark, txn)),
+                       customers=src.customers.unionByName(spark.createDataFrame(people, SOURCE_SCHEMAS["customers"])))
+    wh = warehouse.Warehouse(spark, fresh_work_dir(spark, "ties"))
+    warehouse.refresh_warehouse(wh, src)
+    known = src.transactions.join(src.accounts.select("account_id").distinct(), "account_id", "left_semi")
+    for target, want in (("dim_customer", model.dim_customer(src.customers)), ("dim_account", model.dim_account(src.accounts)),
+                         ("fact_transactions", model.fact_transactions(src, transactions=known.select(*src.transactions.columns)))):
+        got = wh.table(target).read_current()
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect())), target
+
+
 def test_full_rebuild_replaces_old_contents(spark, sf001):
     root = fresh_work_dir(spark, "wh")
     wh = warehouse.Warehouse(spark, root)
