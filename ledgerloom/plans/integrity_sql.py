@@ -109,7 +109,8 @@ FROM ({_APPLICABLE}) a LEFT JOIN m ON a.table_name = m.table_name AND a.rule = m
 """
 
 
-def _reasons_sql(t: str) -> str:
+def reasons_expression(t: str) -> str:
+    """List of the rules that a row of table ``t`` breaks."""
     conds = []
     for col, n in C.TEXT_WIDTHS.get(t, {}).items():
         conds.append(("check_types", f"length({col}) > {n}"))
@@ -133,8 +134,11 @@ def _reasons_sql(t: str) -> str:
             conds.append(("check_foreign_key",
                           f"{cc} IS NOT NULL AND {cc} NOT IN (SELECT {pc} FROM {pt} WHERE {pc} IS NOT NULL)"))
     arr = ", ".join(f"CASE WHEN coalesce({c}, false) THEN '{n}' END" for n, c in conds)
-    return (f"SELECT '{t}' AS table_name, {_KEYS[t]} AS row_key, "
-            f"list_sort(list_distinct(list_filter([{arr}], lambda x: x IS NOT NULL))) AS reasons FROM {t}")
+    return f"list_sort(list_distinct(list_filter([{arr}], lambda x: x IS NOT NULL)))"
+
+
+def _reasons_sql(t: str) -> str:
+    return f"SELECT '{t}' AS table_name, {_KEYS[t]} AS row_key, {reasons_expression(t)} AS reasons FROM {t}"
 
 
 QUARANTINE_BAD_ROWS_SQL = "SELECT * FROM (" + _u([_reasons_sql(t) for t in C.SOURCE_TABLES]) + ") WHERE len(reasons) > 0"
