@@ -37,6 +37,9 @@ BATCH_COL = "_batch_id"
 COMMIT_PREFIX = "_COMMITTED."
 PUBLISH_PREFIX = "_PUBLISHED_"
 EPOCH = dt.datetime(1970, 1, 1)
+# Stored with the rows of repairable tables: the change time of the version that a repair replaces,
+# where it is the later one, and whether the row only removes its key from what readers see.
+REPAIR_COLUMNS = T.StructType([T.StructField("_outranks", T.TimestampNTZType()), T.StructField("_removed", T.BooleanType())])
 
 
 class FileStore:
@@ -95,12 +98,14 @@ class VersionedTable:
     """A warehouse table of appended batches, read as one current row per key.
 
     ``order_columns`` are stored with the rows to decide between versions of equal time, and are
-    left out of what readers get; rows that come without them store nulls there.
+    left out of what readers get; rows that come without them store nulls there. ``repairable``
+    tables can also take back rows and replace newer ones (see ``append_repairs``).
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
                  partition_by: str | None = None, version_order: Sequence[str] = ("updated_at",),
-                 batch_breaks_ties: bool = True, order_columns: T.StructType | None = None):
+                 batch_breaks_ties: bool = True, order_columns: T.StructType | None = None,
+                 repairable: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -108,7 +113,8 @@ class VersionedTable:
         self.partition_by = partition_by
         self.version_order = list(version_order)
         self.batch_breaks_ties = batch_breaks_ties
-        self._stored = T.StructType(schema.fields + (order_columns.fields if order_columns else []))
+        self.repairable = repairable
+        self._stored = T.StructType(schema.fields + (order_columns.fields if order_columns else []) + (REPAIR_COLUMNS.fields if repairable else []))
         self._fs = FileStore(spark, self.root)
 
     # -- generations ------------------------------------------------------------------------
@@ -228,13 +234,38 @@ class VersionedTable:
         """Every stored version in committed batches, with its ``_batch_id``."""
         return self._read_stored().select(*self.schema.names, BATCH_COL)
 
+    def current_keys(self) -> DataFrame:
+        """The keys that readers see, without comparing versions unless some were removed."""
+        stored = self._read_stored()
+        if self.repairable and not stored.where("_removed").isEmpty():
+            return self.read_current().select(*self.keys)
+        return stored.select(*self.keys).distinct()
+
+    def read_latest(self) -> DataFrame:
+        """The deciding row of every key of a repairable table, removals included, with all stored columns."""
+        return self._latest(self.keys)
+
+    def append_repairs(self, rows: DataFrame) -> AppendResult:
+        """Append rows that replace the current ones of their keys whatever their change times.
+
+        They carry ``_outranks``, the one that ``read_latest`` gives for the key (null if there is
+        none), and ``_removed``, which is true for keys to be taken from what readers see.
+        """
+        return self.append(rows)
+
     def _resolve(self, keys: Sequence[str] | None, among: DataFrame | None = None) -> DataFrame:
-        keys = list(keys or self.keys)
+        latest = self._latest(list(keys or self.keys), among)
+        return latest.where(F.col("_removed").isNull()) if self.repairable else latest
+
+    def _latest(self, keys: list[str], among: DataFrame | None = None) -> DataFrame:
         if self.batch_breaks_ties:
             order = [self.version_order[0], BATCH_COL, *self.version_order[1:]]
         else:
             order = [*self.version_order, BATCH_COL]
         stored = self._read_stored()
+        if self.repairable:
+            stored = stored.withColumn("_outranks", F.greatest("_outranks", self.version_order[0]))
+            order = ["_outranks", *order[1:]]
         return greatest_per_key(stored if among is None else stored.join(among, keys, "left_semi"), keys, order)
 
     def read_current(self, keys: Sequence[str] | None = None, among: DataFrame | None = None) -> DataFrame:

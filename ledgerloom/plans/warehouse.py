@@ -155,6 +155,7 @@ class Warehouse:
             partition_by="txn_month" if name == "fact_transactions" else None,
             version_order=VERSION_ORDER[name],
             order_columns=T.StructType.fromDDL(ORDER_COLUMNS[name]) if name in ORDER_COLUMNS else None,
+            repairable=True,
         )
 
     def watermark(self, name: str) -> dt.datetime:
@@ -239,9 +240,7 @@ def warehouse_status(wh: Warehouse, results: list[RefreshResult] | None = None)
     written = {r.table_name: r.rows_written for r in results or []}
     for target in TARGETS:
         table = wh.table(target)
-        # Every key shows exactly one current row, so counting distinct keys (a scan of the
-        # key columns only) gives the number of visible rows without resolving versions.
-        cur = table.read_versions().select(*table.keys).distinct().agg(
+        cur = table.current_keys().agg(
             F.count(F.lit(1)).cast("bigint").alias("current_rows"))
         parts.append(cur.select(
             F.lit(target).alias("table_name"),

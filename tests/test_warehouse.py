@@ -164,3 +164,34 @@ def test_create_tables_is_repeatable_and_typed(spark):
         assert src.transactions.schema == SOURCE_SCHEMAS["transactions"]
         wh = warehouse.Warehouse(spark, f"{work}/warehouse")
         assert wh.table("fact_transactions").read_current().count() == 0
+
+
+def test_drift_repair_makes_the_warehouse_agree_with_the_source(spark, sf001):
+    from ledgerloom.plans.drift import expected_rows, repair_drift
+    from ledgerloom.sources.tables import Sources
+
+    src = Sources(spark, sf001)
+    wh = warehouse.Warehouse(spark, fresh_work_dir(spark, "drift"))
+    part = F.pmod(F.xxhash64("transaction_id"), F.lit(10))
+    warehouse.refresh_warehouse(wh, src.override(transactions=src.transactions.where(part != 0)))
+    # Late rows arrive, others vanish, and some go back to an older state with an older change time.
+    older = F.when(part == 2, F.col("updated_at") - F.expr("INTERVAL 9 DAYS")).otherwise(F.col("updated_at"))
+    changed = src.override(transactions=src.transactions.where(part != 1).withColumn("updated_at", older))
+
+    def check(now):
+        for target in warehouse.TARGETS:
+            visible = wh.table(target).read_current()
+            want = expected_rows(target, now).select(*visible.columns)
+            assert visible.exceptAll(want).count() == want.exceptAll(visible).count() == 0
+        counts = {r.table_name: r.current_rows for r in warehouse.warehouse_status(wh).collect()}
+        assert counts["fact_transactions"] == expected_rows("fact_transactions", now).count()
+
+    problems = {r.problem for r in repair_drift(wh, changed).collect()}
+    assert problems == {"missing", "extra", "stale"}
+    check(changed)
+    batches = wh.table("fact_transactions").committed_batches()
+    assert repair_drift(wh, changed).count() == 0 and wh.table("fact_transactions").committed_batches() == batches
+    # Removed rows can return, and compaction keeps what readers see.
+    repair_drift(wh, src)
+    wh.table("fact_transactions").compact()
+    check(src)
