@@ -89,10 +89,14 @@ def following(ids: DataFrame) -> DataFrame:
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprints of every text and of an edited copy, whose last quarter is the start of the next text.
 
-    ``docs`` has (doc_id, text) with distinct ids; null texts are empty. The likeness of a text to its
-    edited copy against that to its neighbour shows how well fingerprints keep near-copies together.
+    ``docs`` has (doc_id, text); null texts are empty. The likeness of a text to its edited copy against
+    that to its neighbour shows how well fingerprints keep near-copies together. Texts that share an id
+    follow each other and return a row each, repeated rows return one, and rows without an id come last.
     """
     own = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    unclear = not own.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty()
+    if unclear:
+        own = own.withColumn("doc_id", F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64("text").alias("text_key"))).dropDuplicates(["doc_id"])
     terms = lexicon(own)
     sizes = own.select("doc_id", F.length("text").cast("long").alias("n_chars"))
     wanted = following(own).join(sizes, "doc_id").select(F.col("doc_id").alias("to_id"), "next_id", (F.col("n_chars") / 4).cast("int").alias("taken"))
@@ -110,7 +114,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         F.max(F.when(F.col("version") == 0, F.col("parts"))).alias("parts"), F.max(F.when(F.col("version") == 1, F.col("parts"))).alias("edited")).checkpoint()
     after = rows.select(F.col("doc_id").alias("after_id"), F.col("parts").alias("after"))
     return rows.join(after, rows["next_id"] == after["after_id"]).select(
-        "doc_id", "n_chars", "edited_sha256", F.array_join("parts", "").alias("fingerprint"), F.array_join("edited", "").alias("edited_fingerprint"),
+        F.col("doc_id.doc_id" if unclear else "doc_id").alias("doc_id"), "n_chars", "edited_sha256", F.array_join("parts", "").alias("fingerprint"), F.array_join("edited", "").alias("edited_fingerprint"),
         likeness(F.col("parts"), F.col("edited")).alias("near_edited"), likeness(F.col("parts"), F.col("after")).alias("near_next"))
 
 

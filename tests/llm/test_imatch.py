@@ -36,6 +36,14 @@ def test_odd_texts(spark):
     assert edited_fingerprints(docs.limit(1)).count() == 1 and edited_fingerprints(docs.limit(0)).count() == 0
 
 
+def test_repeated_and_missing_ids(spark):
+    rows = [(1, "one a"), (1, "one a"), (1, "one b"), (None, "none c"), (None, None), (2, "two d"), (2, "two d")]
+    got = edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 9, r.n_chars) for r in got) == [(1, 5), (1, 5), (2, 5), (9, 0), (9, 6)]
+    before_missing = next(r for r in got if r.doc_id == 2)
+    assert before_missing.edited_sha256 in {hashlib.sha256(t.encode()).hexdigest() for t in ("two n", "two ")}
+
+
 def test_next_ids_and_lexicon(spark):
     ids = random.Random(1).sample(range(10_000), 700)
     order = sorted(ids)
