@@ -36,6 +36,8 @@ _NUMBERS = re.compile(r"[+(]?[0-9](?:[0-9 ()./-]*[0-9])?")
 _SPELLED = re.compile(
     r"[A-Za-z0-9._+-]{1,64} ?[(\[]?\bat\b[)\]]? ?[A-Za-z0-9-]{1,63}(?: ?(?:[(\[]?\bdot\b[)\]]?|\.) ?[A-Za-z0-9-]{1,63}){0,5}?"
     r" ?(?:[(\[]?\bdot\b[)\]]?|\.) ?(?:com|org|net|edu|gov|info|biz|io|co|uk|de|fr|es)\b", re.I)
+#: How every match of ``_SPELLED`` goes on from its "at"; much cheaper to look for.
+_SPELLED_AT = re.compile(r"\bat\b[)\]]? ?[A-Za-z0-9-]{1,63} ?(?:[(\[]?\bdot\b|\.)", re.I)
 _WORD = re.compile(r"\S+")
 _CONNECTOR = re.compile(r"^[^\w\s]*(?:at|dot)\b|\b(?:at|dot)\W*$", re.I)
 
@@ -82,7 +84,7 @@ def stretches(text: str) -> Iterator[tuple[int, int]]:
     for m in _NUMBERS.finditer(text) if _DIGITS.search(text) else ():
         if m.end() - m.start() >= 7:
             yield m.span()
-    if "dot" in text.lower() or "at)" in text or "at]" in text:
+    if _SPELLED_AT.search(text):
         yield from (m.span() for m in _SPELLED.finditer(text))
 
 

@@ -65,3 +65,9 @@ def test_columns(spark):
         assert [(s.kind, s.start, s.end) for s in r.s if s.base] == plain_spans(r.text or "")
     assert [r.r for r in got[-3:]] == [None, "", "é [PHONE], [EMAIL]"]
     assert KINDS[0] == "email" and not train(df.limit(0)).any()
+
+
+@pytest.mark.parametrize("value", ["jane (AT) example.com", "jane at example.com", "jane [At] mail.example.org", "jane AT example DOT com"])
+def test_spelled_out_addresses_need_no_other_word(value):
+    text = f"write to {value} today"
+    assert [(s["kind"], text[s["start"] : s["end"]]) for s in find(text, fit(rows()))] == [(0, value)]
