@@ -23,7 +23,7 @@ ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 LOGIN = r"""(?i:user|username|login|client_?id|account_?id)["']?\x20?[:=]\x20?["']?([A-Za-z0-9@._-]{3,})"""
-RANDOM = r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z/+]{0,19}[0-9])(?=[0-9A-Z/+]{0,19}[a-z])(?=[0-9a-z/+]{0,19}[A-Z])[A-Za-z0-9+/]{20,}={0,2}"
+RANDOM = r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z/+]*+[0-9])(?=[0-9A-Z/+]*+[a-z])(?=[0-9a-z/+]*+[A-Z])[A-Za-z0-9+/]{20,}={0,2}"
 ENDPOINT = r"[a-z][a-z0-9+]{1,9}://[A-Za-z0-9._~:@/-]+"
 
 #: Name, pattern, fewest characters of its group (0: any match counts), role, and whether a match counts by itself.
