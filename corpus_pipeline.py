@@ -3,8 +3,8 @@
 Each stage takes (spark, docs, source_dir) and returns a DataFrame, which is written as Parquet and
 read again as the next stage's documents. All but the last keep the columns of ``documents``.
 ``source_dir`` holds ``<table>.parquet`` for documents, labels and benchmark. Null and empty texts
-are clean, but count as copies of each other, so one of them stays; a document whose doc_id repeats
-stays once.
+are clean, but count as copies of each other, so one of them stays. Documents with different texts are
+told apart even if they share a doc_id or have none.
 """
 
 from __future__ import annotations

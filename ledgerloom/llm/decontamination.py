@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.rows import drop_rows, with_row_keys
 from ledgerloom.llm.text import text_slices, words
 from ledgerloom.session import fresh_work_dir
 
@@ -193,8 +194,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, slop:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows of ``docs`` that repeat no passage of ``items``, with all their columns."""
-    found = contamination(docs, items, window).where("n_hit > 0").select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["hit_id"]), "left_anti")
+    return drop_rows(docs, contamination(with_row_keys(docs), items, window).where("n_hit > 0").select("doc_id"))
 
 
 def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:

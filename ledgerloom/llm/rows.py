@@ -1,17 +1,42 @@
-"""Select whole rows by their doc_id."""
+"""Tell rows of documents apart by id and text, as ids may repeat or be missing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """One row of ``docs`` per value of ``ids`` (doc_id, may repeat), with the columns of ``docs``; null is a value too.
+def _text_key(docs: DataFrame) -> Column:
+    return F.xxhash64(docs["text"].cast("string"))
 
-    Only rows whose id repeats are brought together; of those an arbitrary one stays.
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) of ``docs``, where doc_id is a struct of the id and a hash of the text; missing ids order last."""
+    key = F.struct(docs["doc_id"].isNull().alias("missing"), docs["doc_id"].alias("id"), _text_key(docs).alias("text_key"))
+    return docs.select(key.alias("doc_id"), docs["text"])
+
+
+def _same(docs: DataFrame, keys: DataFrame) -> Column:
+    return docs["doc_id"].eqNullSafe(keys["key_id"]) & (_text_key(docs) == keys["key_text"])
+
+
+def _counted(keys: DataFrame) -> DataFrame:
+    return keys.groupBy(F.col("doc_id.id").alias("key_id"), F.col("doc_id.text_key").alias("key_text")).agg(F.count(F.lit(1)).alias("key_times"))
+
+
+def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of ``docs`` per value of ``keys`` (doc_id as in ``with_row_keys``, may repeat), with the columns of ``docs``.
+
+    Only rows that repeat both id and text are brought together; of those an arbitrary one stays.
     """
-    wanted = ids.groupBy(F.col("doc_id").alias("kept_id")).agg(F.count(F.lit(1)).alias("kept_times"))
-    joined = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["kept_id"]))
-    once = joined.where("kept_times = 1").select(docs["*"])
-    return once.union(joined.where("kept_times > 1").select(docs["*"]).dropDuplicates(["doc_id"]))
+    wanted = _counted(keys)
+    joined = docs.join(wanted, _same(docs, wanted))
+    once = joined.where("key_times = 1").select(docs["*"])
+    again = joined.where("key_times > 1").select(docs["*"], "key_text").dropDuplicates(["doc_id", "key_text"])
+    return once.union(again.drop("key_text"))
+
+
+def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key is not in ``keys`` (doc_id as in ``with_row_keys``), with all their columns."""
+    unwanted = _counted(keys)
+    return docs.join(unwanted, _same(docs, unwanted), "left_anti")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.rows import keep_ids
+from ledgerloom.llm.rows import keep_rows, with_row_keys
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.session import checkpoint_root
 
@@ -176,9 +176,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` with the smallest doc_id of their group, with all their columns; a repeated doc_id stays once."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    return keep_ids(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"))
+    """One row of ``docs`` per group, that of the smallest doc_id, with all its columns; groups may share an id or have none."""
+    groups = near_duplicates(with_row_keys(docs), shingle_words, max_bits)
+    return keep_rows(docs, groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"))
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from ledgerloom.llm import pieces
+from ledgerloom.llm import decontamination, pieces, simhash
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
@@ -35,3 +35,16 @@ def test_stages_take_effect(spark, tmp_path):
     assert set(texts) & set(range(600)) == clean
     assert {1000, None} <= set(texts) and not {1001, 1002, 1004} & set(texts)
     assert "[EMAIL]" in texts[1005] and "@" not in texts[1005]
+
+
+def test_texts_that_share_an_id_or_have_none_stay(spark):
+    rng = random.Random(3)
+    text = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(40))
+    a, b, c, d, e, leak = (text() for _ in range(6))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (7, d.upper()), (8, d), (9, e), (None, leak), (7, leak + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs)
+    found = [(r.doc_id, r.text.lower()) for r in kept.collect()]
+    assert len(found) == 6 and {(None, a), (None, b), (7, c), (7, d), (9, e)} < set(found)
+    clean = decontamination.drop_contaminated(docs, spark.createDataFrame([(1, leak)], "item_id long, text string"))
+    assert sorted(map(str, clean.collect())) == sorted(map(str, docs.limit(8).collect()))
