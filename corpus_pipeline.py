@@ -46,7 +46,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def encode_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Piece ids of every document under merge-dropout."""
-    coded = docs.select("doc_id", "lang", "source", pieces.encode(F.col("text"), pieces.default_model()).alias("pieces"))
+    coded = docs.select("doc_id", "lang", "source", pieces.encode(F.col("text"), pieces.default_model(), key=F.col("doc_id")).alias("pieces"))
     return coded.withColumn("n_pieces", F.size("pieces"))
 
 

@@ -5,8 +5,9 @@ first, until no joint piece is in its vocabulary. Here a keyed hash of a candida
 word, place and extent) decides whether it is skipped, so every seed gives another segmentation,
 the same one on every run and on any cluster. Without dropout the result is the model's own.
 
-Merges never cross a word's start, so each distinct word of a slice of texts is merged once per
-variant, all words of like length together. Characters outside the vocabulary become byte pieces,
+Every occurrence of a word in every document is varied by itself. Merges never cross a word's start,
+so each distinct word of a slice of texts is merged once without dropout, and again only for the
+occurrences in which dropout skips one of these merges, all words of like length together. Characters outside the vocabulary become byte pieces,
 and so does the mark that stands for a space, should a text contain it.
 """
 
@@ -25,10 +26,11 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.text import mix, text_slices
 
 SPACE, MARK = 0x20, 0x2581
-#: Share of candidate merges that are skipped, and the segmentations that one word may take in a text.
-DROPOUT, VARIANTS = 0.1, 4
+#: Share of candidate merges that are skipped.
+DROPOUT = 0.1
 MODEL_FILE = "piece_bpe_32k.model"
-_LONG = 32  # symbols from which a word is merged by itself
+_LONG = 32  # symbols beyond which a word is merged by itself
+_AT_ONCE = 1 << 15  # words merged together
 _NEVER = np.iinfo(np.int32).max
 
 
@@ -112,13 +114,12 @@ class Encoder:
                 break
         return out
 
-    def _ranks(self, words, start, middle, end, left, right) -> np.ndarray:
-        """Rank of each candidate merge; those that the keyed hash skips never come up."""
+    def _ranks(self, words, start, middle, end, left, right, whole: bool = False) -> np.ndarray:
+        """Rank of each candidate merge; those that the keyed hash skips never come up, unless ``whole``."""
         piece = self._merge(left, right)
         rank = np.where(piece >= 0, self.model.rank[piece], _NEVER)
-        if self.limit:
-            place = (start.astype(np.uint64) << np.uint64(42)) ^ (middle.astype(np.uint64) << np.uint64(21)) ^ end.astype(np.uint64)
-            rank[mix(words ^ mix(place + self.seed)) < self.limit] = _NEVER
+        if self.limit and not whole:
+            rank[mix(words ^ mix(_place(start, middle, end) + self.seed)) < self.limit] = _NEVER
         return rank
 
     def merge_word(self, word: np.uint64, symbols: np.ndarray) -> list[int]:
@@ -148,14 +149,15 @@ class Encoder:
                 offer([before[i], i])
         return [s for s in own if s >= 0]
 
-    def _merge_words(self, words: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Merge the rows of ``symbols`` (padded with -1), one best pair of every row at a time."""
+    def _merge_words(self, words: np.ndarray, symbols: np.ndarray, steps: list | None = None) -> np.ndarray:
+        """Merge the rows of ``symbols`` (padded with -1), one best pair of every row at a time; ``steps`` as in ``_merge_each``."""
+        whole = steps is not None
         out, rows = np.full_like(symbols, -1), np.arange(len(words))
         width = symbols.shape[1]
         bounds = np.broadcast_to(np.arange(width + 1), (len(words), width + 1)).copy()
         ranks = np.full((len(words), width), _NEVER, np.int32)
         for c in range(width - 1):
-            ranks[:, c] = self._ranks(words, bounds[:, c], bounds[:, c + 1], bounds[:, c + 2], symbols[:, c], symbols[:, c + 1])
+            ranks[:, c] = self._ranks(words, bounds[:, c], bounds[:, c + 1], bounds[:, c + 2], symbols[:, c], symbols[:, c + 1], whole)
         piece_at = np.argsort(self.model.rank).astype(np.int32)
         columns = np.arange(width)
         while True:
@@ -168,6 +170,8 @@ class Encoder:
             if not len(rows):
                 return out
             every = np.arange(len(rows))
+            if whole:
+                steps.append((rows, _place(bounds[every, best], bounds[every, best + 1], bounds[every, best + 2])))
             take = columns + (columns > best[:, None])
             last = take[:, -1:] == width
             take = np.minimum(take, width - 1)
@@ -180,17 +184,18 @@ class Encoder:
                 at_end = (at < 0) | (at >= width - 1)
                 a = np.clip(at, 0, max(width - 2, 0))
                 fresh = self._ranks(words, bounds[every, a], bounds[every, a + 1], bounds[every, np.minimum(a + 2, width)],
-                                    symbols[every, a], symbols[every, np.minimum(a + 1, width - 1)])
+                                    symbols[every, a], symbols[every, np.minimum(a + 1, width - 1)], whole)
                 fresh[at_end] = _NEVER
                 ok = at >= 0
                 ranks[every[ok], at[ok]] = fresh[ok]
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """Piece ids of every text; null texts are empty."""
-        done = [self._encode_slice(data, offsets) for _, _, data, offsets in text_slices(texts, 1 << 20)]
+    def encode(self, texts: pa.Array, keys: pa.Array | None = None) -> pa.Array:
+        """Piece ids of every text; null texts are empty. Equal texts with other ``keys`` (longs) are varied otherwise."""
+        keys = np.zeros(len(texts), np.uint64) if keys is None else keys.to_numpy(zero_copy_only=False).view(np.uint64)
+        done = [self._encode_slice(data, offsets, keys[a:b]) for a, b, data, offsets in text_slices(texts, 1 << 20)]
         return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
 
-    def _encode_slice(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    def _encode_slice(self, data: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> pa.Array:
         heads = np.flatnonzero((data & 0xC0) != 0x80)
         first = np.searchsorted(heads, offsets)
         points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32).astype(np.int64)
@@ -205,38 +210,79 @@ class Encoder:
         opens[first[:-1][full]] = True
         starts = np.flatnonzero(opens)
         sizes = np.diff(np.r_[starts, n])
-        # A word's identity: its characters and, so that repeats differ, its place in the text.
         text = np.searchsorted(first[1:], starts, "right")
-        nth = np.arange(len(starts)) - np.searchsorted(starts, first[text])
+        begins = np.searchsorted(starts, first)
+        nth = (np.arange(len(starts)) - begins[text]).astype(np.uint64)
         place = np.arange(n) - np.repeat(starts, sizes)
         spread = mix((points.astype(np.uint64) << np.uint64(32)) + place.astype(np.uint64))
-        words = mix(np.add.reduceat(spread, starts) + sizes.astype(np.uint64)) + (mix(nth.astype(np.uint64)) % np.uint64(VARIANTS) if self.limit else 0)
-        words, sample, which = np.unique(words, return_index=True, return_inverse=True)
+        words = mix(np.add.reduceat(spread, starts) + sizes.astype(np.uint64))
         symbols = self.model.symbols[points]
-        own, lengths = starts[sample], sizes[sample]
-        pieces, counts = [], np.zeros(len(words), np.int64)
-        order = []
+        _, sample, which = np.unique(words, return_index=True, return_inverse=True)
+        if not self.limit:
+            out, at, counts = self._merge_each(words[sample], starts[sample], sizes[sample], symbols)
+            at, counts = at[which], counts[which]
+        else:
+            # An occurrence is known by its word, its place in the text, the whole text and the document.
+            sums = np.r_[np.uint64(0), np.cumsum(mix(words + mix(nth)), dtype=np.uint64)]
+            documents = mix(sums[begins[1:]] - sums[begins[:-1]] + mix(keys))
+            words = mix(words ^ mix(documents[text] + nth))
+            out, at, counts = self._merge_varied(words, starts, sizes, symbols, sample, which)
+        out = _ranges(out, at, counts)
+        ends = np.r_[0, np.cumsum(counts)][begins]
+        return self._as_bytes(out, ends)
+
+    def _merge_varied(self, words, starts, sizes, symbols, sample, which) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``_merge_each`` for every occurrence of a word; ``sample`` has one of each distinct word, ``which`` its number.
+
+        Where dropout skips none of the merges that make up a word's own pieces, these are the result.
+        Only the other occurrences are merged one by one.
+        """
+        short = np.flatnonzero(sizes[sample] <= _LONG)
+        steps: list[tuple[np.ndarray, np.ndarray]] = []
+        out, own_at, own_counts = self._merge_each(words[sample[short]], starts[sample[short]], sizes[sample[short]], symbols, steps)
+        at, counts, merges = (np.zeros(len(sample), np.int64) for _ in range(3))
+        at[short], counts[short] = own_at, own_counts
+        of = np.concatenate([short[:0], *(w for w, _ in steps)])
+        places = np.concatenate([np.empty(0, np.uint64), *(p for _, p in steps)])[np.argsort(of, kind="stable")]
+        merges[short] = np.bincount(of, minlength=len(short))
+        first = np.cumsum(merges) - merges
+        at, counts, merges, first = at[which], counts[which], merges[which], first[which]
+        skipped = mix(np.repeat(words, merges) ^ _ranges(mix(places + self.seed), first, merges)) < self.limit
+        varied = sizes > _LONG
+        varied[np.repeat(np.arange(len(words)), merges)[skipped]] = True
+        again = np.flatnonzero(varied)
+        more, more_at, counts[again] = self._merge_each(words[again], starts[again], sizes[again], symbols)
+        at[again] = len(out) + more_at
+        return np.concatenate([out, more]), at, counts
+
+    def _merge_each(self, words, starts, sizes, symbols, steps: list | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces of the given words one after another, and for each word where they begin and how many they are.
+
+        With ``steps`` nothing is skipped, and (word numbers, places) of all merges are added to it.
+        """
+        pieces, order, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)], np.zeros(len(words), np.int64)
         for low, high in ((0, 4), (4, 8), (8, 16), (16, _LONG)):
-            group = np.flatnonzero((lengths > low) & (lengths <= high))
-            if len(group):
-                at = own[group][:, None] + np.arange(high)
-                inside = np.arange(high) < lengths[group][:, None]
-                merged = self._merge_words(words[group], np.where(inside, symbols[np.minimum(at, n - 1)], -1))
+            every = np.flatnonzero((sizes > low) & (sizes <= high))
+            for i in range(0, len(every), _AT_ONCE):
+                group = every[i : i + _AT_ONCE]
+                at = starts[group][:, None] + np.arange(high)
+                inside = np.arange(high) < sizes[group][:, None]
+                own = None if steps is None else []
+                merged = self._merge_words(words[group], np.where(inside, symbols[np.minimum(at, len(symbols) - 1)], -1), own)
+                if own:
+                    steps += [(group[rows], places) for rows, places in own]
                 counts[group] = (merged >= 0).sum(axis=1)
                 pieces.append(merged[merged >= 0])
                 order.append(group)
-        for i in np.flatnonzero(lengths > _LONG):
-            merged = np.array(self.merge_word(words[i], symbols[own[i] : own[i] + lengths[i]]), np.int32)
+        for i in np.flatnonzero(sizes > _LONG):
+            merged = np.array(self.merge_word(words[i], symbols[starts[i] : starts[i] + sizes[i]]), np.int32)
             counts[i] = len(merged)
             pieces.append(merged)
-            order.append([i])
+            order.append(np.array([i]))
         order = np.concatenate(order)
         begins = np.empty(len(words), np.int64)
         begins[order] = np.cumsum(counts[order]) - counts[order]
-        out = _ranges(np.concatenate(pieces), begins[which], counts[which])
-        per_word = counts[which]
-        ends = np.r_[0, np.cumsum(per_word)][np.searchsorted(starts, first)]
-        return self._as_bytes(out, ends)
+        return np.concatenate(pieces), begins, counts
 
     def _as_bytes(self, pieces: np.ndarray, ends: np.ndarray) -> pa.Array:
         """Replace characters outside the vocabulary by the pieces of their UTF-8 bytes."""
@@ -253,6 +299,11 @@ class Encoder:
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pieces, pa.int32()))
 
 
+def _place(start: np.ndarray, middle: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One number for where in a word a merge lies."""
+    return (start.astype(np.uint64) << np.uint64(42)) ^ (middle.astype(np.uint64) << np.uint64(21)) ^ end.astype(np.uint64)
+
+
 def _ranges(values: np.ndarray, begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``values`` at ``counts`` places from each of ``begins``, one range after another."""
     shift = begins - (np.cumsum(counts) - counts)
@@ -274,17 +325,20 @@ def decode_pieces(pieces: pa.Array, model: PieceModel) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
-def encode(text: Column, model: PieceModel, seed: int = 0, dropout: float = DROPOUT) -> Column:
-    """Piece ids of a text column. Another ``seed`` gives another segmentation; ``dropout`` 0 the model's own."""
+def encode(text: Column, model: PieceModel, seed: int = 0, dropout: float = DROPOUT, key: Column | None = None) -> Column:
+    """Piece ids of a text column. Another ``seed`` gives another segmentation; ``dropout`` 0 the model's own.
+
+    ``key``, such as a document's id, gives equal texts segmentations of their own.
+    """
     made: list[Encoder] = []
 
     @F.arrow_udf("array<int>")
-    def pieces(texts: pa.Array) -> pa.Array:
+    def pieces(texts: pa.Array, keys: pa.Array) -> pa.Array:
         if not made:
             made.append(Encoder(model, seed, dropout))
-        return made[0].encode(texts)
+        return made[0].encode(texts, keys)
 
-    return pieces(text)
+    return pieces(text, F.lit(0).cast("long") if key is None else F.xxhash64(key))
 
 
 def decode(pieces: Column, model: PieceModel) -> Column:
@@ -308,11 +362,11 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
     # One function encodes and decodes, so that no text is encoded twice.
     @F.arrow_udf("struct<pieces array<int>, restored boolean>")
-    def coded(texts: pa.Array) -> pa.Array:
+    def coded(texts: pa.Array, keys: pa.Array) -> pa.Array:
         if not made:
             made.append(Encoder(model))
-        pieces = made[0].encode(texts)
+        pieces = made[0].encode(texts, keys)
         return pa.StructArray.from_arrays([pieces, pc.equal(decode_pieces(pieces, model), texts.fill_null(""))], ["pieces", "restored"])
 
-    docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", coded(F.col("text")).alias("coded"))
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", coded(F.col("text"), F.xxhash64("doc_id")).alias("coded"))
     return docs.select("doc_id", "coded.pieces", F.size("coded.pieces").cast("long").alias("n_pieces"), "coded.restored")

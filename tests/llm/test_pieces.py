@@ -54,3 +54,23 @@ def test_seeds_vary_and_repeat(spark):
 @pytest.mark.parametrize("texts", [[], [None], ["", ""]])
 def test_empty_columns(texts):
     assert PLAIN.encode(pa.array(texts, pa.string())).to_pylist() == [[] for _ in texts]
+
+
+def test_every_occurrence_of_a_word_is_varied():
+    word = " internationalisation"
+    forms = lambda rows: {tuple(r) for r in rows.to_pylist()}
+    starts = {tuple(r[:3]) for r in VARIED.encode(pa.array([f"{word} {i}" for i in range(200)])).to_pylist()}
+    assert len(starts) > 8
+    assert len(forms(VARIED.encode(pa.array([word] * 200), pa.array(range(200), pa.int64())))) > 8
+
+
+def test_shared_merges_give_what_each_occurrence_gives():
+    text = "the internationalisation of wonderful words and the other words " * 40
+    symbols = MODEL.symbols[[ord(c) for c in " " + text.strip()]]
+    starts = np.array([i for i, c in enumerate(" " + text.strip()) if c == " "])
+    sizes = np.diff(np.r_[starts, len(symbols)])
+    keys = np.arange(len(starts), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    _, sample, which = np.unique([text.split()[i] for i in range(len(starts))], return_index=True, return_inverse=True)
+    out, at, counts = VARIED._merge_varied(keys, starts, sizes, symbols, sample, which)
+    for i in range(len(starts)):
+        assert out[at[i] : at[i] + counts[i]].tolist() == VARIED.merge_word(keys[i], symbols[starts[i] : starts[i] + sizes[i]])
