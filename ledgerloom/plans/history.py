@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.busy_keys import join_busy
 from ledgerloom.operators.current import greatest_per_key, one_row_per_key
 from ledgerloom.operators.earlier import with_earlier
 from ledgerloom.plans.model import dim_account, fact_transactions
@@ -73,14 +74,15 @@ def account_statements(spark: SparkSession, source_dir: str) -> DataFrame:
     return statements_of(fact_transactions(Sources(spark, source_dir), needed=("cashout", "transfers"), owner=False))
 
 
-def breaches_of(fact: DataFrame, accounts: DataFrame, cards: DataFrame) -> DataFrame:
+def breaches_of(fact: DataFrame, accounts: DataFrame, cards: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """(transaction, breach) for SETTLED transactions that the account's or card's state at the time forbade.
 
-    Rows of unknown or missing cards break no card rule, and times before an account's first version no status rule.
+    Transactions of unknown accounts are left out. Rows of unknown or missing cards break no card rule, and times
+    before an account's first version no status rule. ``counted`` tells the busy accounts, as in ``join_busy``.
     """
     inactive = account_history(accounts).where(F.col("status") != "ACTIVE").select(
-        F.col("account_id").alias("inactive_id"), "valid_from", "valid_to")
-    opened = dim_account(accounts).select(F.col("account_id").alias("opened_id"), "opened_at")
+        "account_id", "valid_from", "valid_to")
+    opened = dim_account(accounts).select("account_id", "opened_at")
     card = one_row_per_key(cards, "card_id", ["account_id", "issued_at", "expiry_year", "expiry_month", "status", "updated_at"]).select(
         F.col("card_id").alias("known_card"), F.col("account_id").alias("card_account"), "issued_at", "expiry_year", "expiry_month",
         F.col("status").alias("card_status"), F.col("updated_at").alias("card_changed"))
@@ -88,12 +90,14 @@ def breaches_of(fact: DataFrame, accounts: DataFrame, cards: DataFrame) -> DataF
     settled = fact.where(F.col("status") == "SETTLED").select("transaction_id", "account_id", "card_id", "transaction_date")
     # Most rows have no card; a key of their own spreads them over all tasks.
     card_key = F.when(F.col("card_id") != "", F.col("card_id")).otherwise(F.concat(F.lit("none-"), F.col("transaction_id")))
-    within = (F.col("account_id") == F.col("inactive_id")) & (at >= F.col("valid_from")) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
-    joined = settled.join(opened, F.col("account_id") == F.col("opened_id"), "left").join(inactive, within, "left").join(
+    within = (at >= F.col("valid_from")) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    counted = settled if counted is None else counted
+    known = join_busy(settled, opened, "account_id", counted=counted)
+    joined = join_busy(known, inactive, "account_id", "left", counted, also=within).join(
         card, (card_key == F.col("known_card")) & (F.col("card_id") != ""), "left")
     expired = (F.col("expiry_year") < F.year(at)) | ((F.col("expiry_year") == F.year(at)) & (F.col("expiry_month") < F.month(at)))
     rules = {
-        "account_not_active": F.col("inactive_id").isNotNull(),
+        "account_not_active": F.col("valid_from").isNotNull(),
         "account_not_open": at < F.col("opened_at"),
         "card_not_issued": at < F.col("issued_at"),
         "card_expired": expired,
@@ -107,7 +111,7 @@ def breaches_of(fact: DataFrame, accounts: DataFrame, cards: DataFrame) -> DataF
 def control_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Settled transactions that controls should have stopped, with the rule that each one broke."""
     src = Sources(spark, source_dir)
-    return breaches_of(fact_transactions(src, needed=(), owner=False), src.accounts, src.cards)
+    return breaches_of(fact_transactions(src, needed=(), owner=None), src.accounts, src.cards, src.transactions)
 
 
 def history_features_of(fact: DataFrame) -> DataFrame:

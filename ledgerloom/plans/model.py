@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import age_band, full_name
+from ledgerloom.operators.busy_keys import join_busy
 from ledgerloom.operators.current import current_rows, one_row_per_key
 from ledgerloom.schemas import DEFAULT_AS_OF, WAREHOUSE_SCHEMAS
 from ledgerloom.sources.tables import Sources
@@ -83,6 +84,7 @@ def fact_rows(
     needed: Iterable[str] = ("purchase", "cashout", "transfers"),
     owner_join: str = "inner",
     order_columns: bool = False,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Fact rows for the given transaction rows (all versions present are kept).
 
@@ -100,13 +102,15 @@ def fact_rows(
     Without ``accounts_current`` no account is looked up and all transactions stay; callers that
     aggregate per account check the few accounts afterwards.
     ``order_columns`` adds the source values that a stored table needs to compare versions.
+    A few business accounts hold a large share of all transactions; their rows are spread over many
+    tasks. ``counted`` tells which they are, where ``transactions`` are costly to read twice.
     """
     needed = set(needed)
     t = transactions.where(F.col("transaction_id").isNotNull())
     if accounts_current is None:
         j = t.withColumn("customer_id", F.lit(None).cast("string"))
     else:
-        j = t.join(accounts_current.select("account_id", "customer_id"), "account_id", owner_join)
+        j = join_busy(t, accounts_current.select("account_id", "customer_id"), "account_id", owner_join, counted)
     for name, (key, cols) in DETAIL_COLUMNS.items():
         if name in needed:
             d = one_row_per_key(details[name], key, [s for s, _ in cols]).select(
@@ -153,6 +157,7 @@ def fact_transactions(src: Sources, needed: Iterable[str] = ("purchase", "cashou
         None if owner is None else dim_account(src.accounts) if owner else known_accounts(src.accounts),
         {"purchase": src.purchase, "cashout": src.cashout, "transfers": src.transfers},
         needed,
+        counted=src.transactions if transactions is None else transactions,
     )
 
 
