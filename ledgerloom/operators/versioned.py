@@ -65,6 +65,21 @@ class FileStore:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(p)]
 
+    def read_text(self, path: str) -> str:
+        stream = self.fs.open(self._Path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file that appears whole or not at all."""
+        stream = self.fs.create(self._Path(f"{path}.tmp"), True)
+        stream.write(text.encode())
+        stream.close()
+        if not self.fs.rename(self._Path(f"{path}.tmp"), self._Path(path)):
+            raise OSError(f"{path} exists")
+
     def delete(self, path: str) -> None:
         self.fs.delete(self._Path(path), True)
 

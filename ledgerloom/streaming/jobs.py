@@ -7,8 +7,9 @@ with their epoch (a replayed epoch is skipped), and file sinks rely on the sink'
 
 Results are order-independent by construction: targets keep every arriving version and
 resolve the newest one by a total order on the row, so arrival order, batch sizes and restarts
-do not change the final answer. Tables that grow by one batch per micro-batch are compacted
-each time they hold ``COMPACT_AFTER`` batches.
+do not change the final answer. Newest versions of transactions are kept in key buckets, so that a
+micro-batch touches only its own; small tables are compacted each time they hold ``COMPACT_AFTER``
+batches.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from pyspark.sql import types as T
 
 from ledgerloom.functions.columns import floor_to_hour, month_start
 from ledgerloom.operators import rules
+from ledgerloom.operators.busy_keys import join_busy
 from ledgerloom.operators.current import current_rows, greatest_per_key
+from ledgerloom.operators.keyed import KeyedTable
 from ledgerloom.operators.versioned import VersionedTable
 from ledgerloom.plans.model import ORDER_COLUMNS, dim_account, fact_rows
 from ledgerloom.plans.warehouse import VERSION_ORDER, only_looked_up
@@ -73,18 +76,18 @@ def _append(table: VersionedTable, rows: DataFrame, epoch: int) -> None:
 # --------------------------------------------------------------------------------------------
 # Fact upsert.
 
-def fact_target(spark: SparkSession, root: str) -> VersionedTable:
+def fact_target(spark: SparkSession, root: str) -> KeyedTable:
     """The streamed fact: newest version per transaction, ties by the row itself (not by arrival)."""
-    return VersionedTable(spark, root, WAREHOUSE_SCHEMAS["fact_transactions"], ["transaction_id"],
-                          version_order=VERSION_ORDER["fact_transactions"], batch_breaks_ties=False,
-                          order_columns=T.StructType.fromDDL(ORDER_COLUMNS["fact_transactions"]))
+    fields = WAREHOUSE_SCHEMAS["fact_transactions"].fields + T.StructType.fromDDL(ORDER_COLUMNS["fact_transactions"]).fields
+    return KeyedTable(spark, root, T.StructType(fields), ["transaction_id"], VERSION_ORDER["fact_transactions"])
 
 
 def stream_fact_upsert(spark: SparkSession, feed_dir: str, lookups: Sources, work_dir: str,
                        max_files: int | None = None) -> DataFrame:
     """Keep the fact current from the transactions change feed; returns the target's current rows.
 
-    Each micro-batch looks up only the accounts and details that its transactions name.
+    Each micro-batch looks up only the accounts and details that its transactions name, and rewrites
+    only the buckets of the fact that they lie in.
     """
     target = fact_target(spark, f"{work_dir}/fact")
 
@@ -93,10 +96,10 @@ def stream_fact_upsert(spark: SparkSession, feed_dir: str, lookups: Sources, wor
         # older versions; the read below leaves such transactions out, as the fact does.
         named = only_looked_up(batch, lookups)
         details = {"purchase": named.purchase, "cashout": named.cashout, "transfers": named.transfers}
-        _append(target, fact_rows(batch, dim_account(named.accounts), details, owner_join="left", order_columns=True), epoch)
+        target.upsert(fact_rows(batch, dim_account(named.accounts), details, owner_join="left", order_columns=True), epoch)
 
     run_until_drained(read_feed(spark, feed_dir, SOURCE_SCHEMAS["transactions"], max_files), merge, f"{work_dir}/checkpoint")
-    return target.read_current().where(F.col("customer_id").isNotNull())
+    return target.current().where(F.col("customer_id").isNotNull()).select(*WAREHOUSE_SCHEMAS["fact_transactions"].names)
 
 
 # --------------------------------------------------------------------------------------------
@@ -128,29 +131,29 @@ def stream_monthly_volume(spark: SparkSession, feed_dir: str, lookups: Sources,
     """Maintain the monthly settled-volume report from the transactions feed.
 
     A table holds each transaction's newest version so far. A micro-batch looks up the stored
-    versions of its own transactions, takes their volume back from the report and adds that of
-    the versions that are newest now. The report (months x types) is then replaced in one step.
-    It is written before the versions are, so a replayed micro-batch finds what it found first.
+    versions of its own transactions, in their buckets only, takes their volume back from the report
+    and adds that of the versions that are newest now. Report rows (months x types) are kept in the same
+    way. They are written before the versions are, so a replayed micro-batch finds what it found first.
     """
     owners = _materialize(lookups.accounts.where(F.col("account_id").isNotNull()).select("account_id").distinct(), f"{work_dir}/owners")
     order = [*TXN_ORDER, "known"]
-    seen = VersionedTable(spark, f"{work_dir}/versions", T.StructType(SOURCE_SCHEMAS["transactions"].fields + [T.StructField("known", T.BooleanType())]),
-                          ["transaction_id"], version_order=order, batch_breaks_ties=False)
-    report = VersionedTable(spark, f"{work_dir}/report", REPORT_SCHEMA, ["month", "transaction_type"])
+    seen = KeyedTable(spark, f"{work_dir}/versions", T.StructType(SOURCE_SCHEMAS["transactions"].fields + [T.StructField("known", T.BooleanType())]),
+                      ["transaction_id"], order)
+    report = KeyedTable(spark, f"{work_dir}/report", REPORT_SCHEMA, ["month", "transaction_type"], buckets=1)
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        arrived = greatest_per_key(batch.join(owners.withColumn("known", F.lit(True)), "account_id", "left")
+        named = owners.join(batch.select("account_id").distinct(), "account_id", "left_semi")
+        arrived = greatest_per_key(join_busy(batch, named.withColumn("known", F.lit(True)), "account_id", "left")
                                    .select(*TXN_COLS, F.coalesce("known", F.lit(False)).alias("known")), ["transaction_id"], order)
         if not report.has_epoch(epoch):
-            before = seen.read_current(among=batch.select("transaction_id").distinct())
-            changed = report.read_versions().select(*REPORT_SCHEMA.names).unionByName(_volume_changes(before, arrived, order))
-            report.replace(changed.groupBy("month", "transaction_type").agg(
-                F.sum("txn_count").alias("txn_count"), F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"))
-                .where(F.col("txn_count") > 0), epoch)
-        _append(seen, arrived, epoch)
+            changes = _volume_changes(seen.current(among=batch), arrived, order)
+            changed = report.current().unionByName(changes)
+            report.upsert(changed.groupBy("month", "transaction_type").agg(
+                F.sum("txn_count").alias("txn_count"), F.sum("total_amount").cast("decimal(28,2)").alias("total_amount")), epoch)
+        seen.upsert(arrived, epoch)
 
     run_until_drained(read_feed(spark, feed_dir, SOURCE_SCHEMAS["transactions"], max_files), fold, f"{work_dir}/checkpoint")
-    return report.read_versions().select(*REPORT_SCHEMA.names).orderBy("month", "transaction_type")
+    return report.current().where(F.col("txn_count") > 0).orderBy("month", "transaction_type")
 
 
 # --------------------------------------------------------------------------------------------
