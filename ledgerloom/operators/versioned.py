@@ -38,8 +38,10 @@ COMMIT_PREFIX = "_COMMITTED."
 PUBLISH_PREFIX = "_PUBLISHED_"
 EPOCH = dt.datetime(1970, 1, 1)
 # Stored with the rows of repairable tables: the change time of the version that a repair replaces,
-# where it is the later one, and whether the row only removes its key from what readers see.
-REPAIR_COLUMNS = T.StructType([T.StructField("_outranks", T.TimestampNTZType()), T.StructField("_removed", T.BooleanType())])
+# where it is the later one; whether the row only removes its key from what readers see; and the
+# batch that a late row would have come with, which it ties with as if it had.
+REPAIR_COLUMNS = T.StructType([T.StructField("_outranks", T.TimestampNTZType()), T.StructField("_removed", T.BooleanType()),
+                               T.StructField("_ranks_as", T.IntegerType())])
 
 
 class FileStore:
@@ -256,9 +258,13 @@ class VersionedTable:
             return self.read_current().select(*self.keys)
         return stored.select(*self.keys).distinct()
 
-    def read_latest(self) -> DataFrame:
-        """The deciding row of every key of a repairable table, removals included, with all stored columns."""
-        return self._latest(self.keys)
+    def read_latest(self, among: DataFrame | None = None) -> DataFrame:
+        """The deciding row of every key of a repairable table (or those ``among``), removals included, with all stored columns."""
+        return self._latest(self.keys, among)
+
+    def read_stored(self) -> DataFrame:
+        """Every stored row with the columns that batches bring, those that decide between versions included."""
+        return self._read_stored().select(*[c for c in self._stored.names if c not in REPAIR_COLUMNS.names])
 
     def append_repairs(self, rows: DataFrame) -> AppendResult:
         """Append rows that replace the current ones of their keys whatever their change times.
@@ -279,8 +285,8 @@ class VersionedTable:
             order = [*self.version_order, BATCH_COL]
         stored = self._read_stored()
         if self.repairable:
-            stored = stored.withColumn("_outranks", F.greatest("_outranks", self.version_order[0]))
-            order = ["_outranks", *order[1:]]
+            stored = stored.withColumns({"_outranks": F.greatest("_outranks", self.version_order[0]), "_ranks_as": F.coalesce("_ranks_as", BATCH_COL)})
+            order = ["_outranks", *["_ranks_as" if c == BATCH_COL else c for c in order[1:]]]
         return greatest_per_key(stored if among is None else stored.join(among, keys, "left_semi"), keys, order)
 
     def read_current(self, keys: Sequence[str] | None = None, among: DataFrame | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.current import current_rows
+from ledgerloom.operators.versioned import VersionedTable
 from ledgerloom.plans.model import dim_account, dim_customer_rows, fact_rows
 from ledgerloom.plans.warehouse import TARGETS, Warehouse
 from ledgerloom.schemas import DEFAULT_AS_OF
@@ -30,6 +31,28 @@ def expected_rows(target: str, src: Sources, as_of: dt.date = DEFAULT_AS_OF) ->
     return fact_rows(current_rows(src.transactions, "transaction_id"), dim_account(src.accounts), details, order_columns=True, counted=src.transactions)
 
 
+def replace_differing(table: VersionedTable, have: DataFrame, want: DataFrame, path: str) -> DataFrame:
+    """Make the rows that readers see for the keys of ``have`` and ``want`` equal to ``want``; returns what differed.
+
+    ``have`` comes from ``read_latest``. The differences (have_key, have, want_key, want, problem) are written to
+    the new folder ``path`` first, as the repair changes what the comparison reads. Rows that agree are not written.
+    """
+    (key,) = table.keys
+    visible = table.schema.names
+    pairs = have.select(F.col(key).alias("have_key"), F.struct(*have.columns).alias("have")).join(
+        want.select(F.col(key).alias("want_key"), F.struct(*want.columns).alias("want")), F.col("have_key") == F.col("want_key"), "full")
+    shown = F.col("have_key").isNotNull() & F.col("have._removed").isNull()
+    same = F.struct(*[f"have.{c}" for c in visible]).eqNullSafe(F.struct(*[f"want.{c}" for c in visible]))
+    problem = F.when(~shown & F.col("want_key").isNotNull(), "missing").when(shown & F.col("want_key").isNull(), "extra").when(shown & ~same, "stale")
+    pairs.withColumn("problem", problem).where("problem is not null").write.parquet(path)
+    differing = want.sparkSession.read.parquet(path)
+
+    extra = F.col("problem") == "extra"
+    columns = [F.when(extra, F.col(f"have.{c}")).otherwise(F.col(f"want.{c}")).alias(c) for c in want.columns]
+    table.append_repairs(differing.select(*columns, F.col("have._outranks").alias("_outranks"), F.when(extra, True).alias("_removed")))
+    return differing
+
+
 def repair_drift(wh: Warehouse, src: Sources, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Make all three targets agree with ``src``; returns (table_name, row_key, problem) of the rows that did not.
 
@@ -39,23 +62,7 @@ def repair_drift(wh: Warehouse, src: Sources, as_of: dt.date = DEFAULT_AS_OF) ->
     found = None
     for target in TARGETS:
         table = wh.table(target)
-        (key,) = table.keys
-        visible = table.schema.names
-        want = expected_rows(target, src, as_of)
-        have = table.read_latest()
-        pairs = have.select(F.col(key).alias("have_key"), F.struct(*have.columns).alias("have")).join(
-            want.select(F.col(key).alias("want_key"), F.struct(*want.columns).alias("want")), F.col("have_key") == F.col("want_key"), "full")
-        shown = F.col("have_key").isNotNull() & F.col("have._removed").isNull()
-        same = F.struct(*[f"have.{c}" for c in visible]).eqNullSafe(F.struct(*[f"want.{c}" for c in visible]))
-        problem = F.when(~shown & F.col("want_key").isNotNull(), "missing").when(shown & F.col("want_key").isNull(), "extra").when(shown & ~same, "stale")
-        # Written before the repair, which changes what the comparison reads.
-        path = f"{fresh_work_dir(wh.spark, 'drift')}/{target}"
-        pairs.withColumn("problem", problem).where("problem is not null").write.parquet(path)
-        differing = wh.spark.read.parquet(path)
-
-        extra = F.col("problem") == "extra"
-        columns = [F.when(extra, F.col(f"have.{c}")).otherwise(F.col(f"want.{c}")).alias(c) for c in want.columns]
-        table.append_repairs(differing.select(*columns, F.col("have._outranks").alias("_outranks"), F.when(extra, True).alias("_removed")))
+        differing = replace_differing(table, table.read_latest(), expected_rows(target, src, as_of), f"{fresh_work_dir(wh.spark, 'drift')}/{target}")
         rows = differing.select(F.lit(target).alias("table_name"), F.coalesce("have_key", "want_key").alias("row_key"), "problem")
         found = rows if found is None else found.unionByName(rows)
     return found
