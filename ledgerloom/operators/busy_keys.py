@@ -22,13 +22,13 @@ def will_be_broadcast(df: DataFrame) -> bool:
 
 
 class BusyKeys:
-    """Pieces for the busy values of ``counted[key]``; values that are not busy have one piece."""
+    """Pieces for the busy values of ``counted[key]``, of ``least`` rows or more; values that are not busy have one piece."""
 
-    def __init__(self, counted: DataFrame, key: str, share: float = BUSY_SHARE):
+    def __init__(self, counted: DataFrame, key: str, share: float = BUSY_SHARE, least: int = 1):
         per = counted.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__busy")).agg(F.count(F.lit(1)).alias("n"))
         total = per.agg(F.sum("n").alias("total"))
-        self._busy = F.broadcast(per.crossJoin(F.broadcast(total)).where(F.col("n") > F.col("total") * share).select(
-            "__busy", F.ceil(F.col("n") / (F.col("total") * share)).cast("int").alias("__pieces")))
+        size = F.greatest(F.col("total") * share, F.lit(float(least)))
+        self._busy = F.broadcast(per.crossJoin(F.broadcast(total)).where(F.col("n") > size).select("__busy", F.ceil(F.col("n") / size).cast("int").alias("__pieces")))
 
     def deal(self, rows: DataFrame, key: Column) -> DataFrame:
         """``rows`` with the piece that each belongs to."""
