@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +34,13 @@ _BUCKET, _EPOCH = "_bucket", "_epoch"
 class KeyedTable:
     """One current row per key: the greatest by ``order``, then the one that came last.
 
-    ``buckets`` is fixed when the table is first written; later values are ignored.
+    ``buckets`` is fixed when the table is first written; later values are ignored. ``look_up_by`` names
+    those of the keys that decide a row's bucket (all by default), by which rows can be looked up too.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str] = (),
-                 buckets: int = BUCKETS, fanout: int = FANOUT):
+                 buckets: int = BUCKETS, fanout: int = FANOUT, look_up_by: Sequence[str] | None = None):
+        self.look_up_by = list(look_up_by or keys)
         self.spark, self.root, self.schema, self.keys, self.order, self.fanout = spark, root.rstrip("/"), schema, list(keys), list(order), fanout
         self._stored = T.StructType([*schema.fields, T.StructField(_EPOCH, T.LongType()), T.StructField(_BUCKET, T.IntegerType())])
         self._fs = FileStore(spark, self.root)
@@ -62,8 +65,16 @@ class KeyedTable:
     def has_epoch(self, epoch: int) -> bool:
         return epoch <= self._last
 
-    def _bucket_of(self, keys: Sequence[str]) -> Column:
-        return F.pmod(F.xxhash64(*keys), F.lit(self._state["buckets"])).cast("int")
+    def before(self, epoch: int) -> KeyedTable:
+        """The table as it was before micro-batch ``epoch``, for reading; runs are never changed or removed."""
+        then = copy(self)
+        then._last = min(self._last, epoch - 1)
+        if then._last != self._last:
+            then._state = json.loads(self._fs.read_text(self._state_path(then._last))) if then._last >= 0 else self._state | {"runs": {}}
+        return then
+
+    def _bucket_of_row(self) -> Column:
+        return F.pmod(F.xxhash64(*self.look_up_by), F.lit(self._state["buckets"])).cast("int")
 
     def _write(self, rows: DataFrame, run: int) -> list[str]:
         """Write rows as a run; returns the buckets that got any."""
@@ -90,7 +101,7 @@ class KeyedTable:
             raise ValueError(f"micro-batch {epoch} does not follow {self._last}")
         state = json.loads(json.dumps(self._state))
         run = state["next_run"]
-        touched = self._write(self._newest(rows.select(*self.schema.names).withColumns({_EPOCH: F.lit(epoch).cast("long"), _BUCKET: self._bucket_of(self.keys)})), run)
+        touched = self._write(self._newest(rows.select(*self.schema.names).withColumns({_EPOCH: F.lit(epoch).cast("long"), _BUCKET: self._bucket_of_row()})), run)
         for b in touched:
             state["runs"].setdefault(b, []).append([0, run])
         run, level = run + 1, 0
@@ -104,14 +115,14 @@ class KeyedTable:
         self._last, self._state = epoch, state
 
     def current(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those with the keys in ``among``, for which only the keys' buckets are read."""
+        """The current rows, or those that ``among`` has the ``look_up_by`` columns of; only their buckets are read."""
         runs = self._state["runs"]
         if among is None:
             return self._newest(self._read([(r, b) for b, own in runs.items() for _, r in own])).select(*self.schema.names)
-        wanted = among.select(*self.keys).distinct()
-        buckets = [str(r[0]) for r in wanted.select(self._bucket_of(self.keys)).distinct().collect()]
+        wanted = among.select(*self.look_up_by).distinct()
+        buckets = [str(r[0]) for r in wanted.select(self._bucket_of_row()).distinct().collect()]
         stored = self._read([(r, b) for b in buckets for _, r in runs.get(b, [])])
-        return self._newest(stored.join(wanted, self.keys, "left_semi")).select(*self.schema.names)
+        return self._newest(stored.join(wanted, self.look_up_by, "left_semi")).select(*self.schema.names)
 
     def folders(self) -> int:
         """Folders that hold the table's rows now."""
