@@ -1,12 +1,13 @@
 """I-Match fingerprints: hashes of the terms of a text that are neither common nor rare.
 
 The lexicon holds the terms whose document frequency lies in a band; below it are slips and codes,
-above it words that any text may have. Each of ``LEXICONS`` random parts of the lexicon gives one
-hash, over the sorted distinct terms that a text has in it. An edit changes only the hashes of the
-parts it touches, so the share of equal hashes tells how alike two texts are.
+above it words that any text may have. Random parts of the lexicon each give one hash, over the sorted
+distinct terms that a text has in them. An edit changes only the hashes of the parts it touches, so the
+share of equal hashes tells how alike two texts are.
 
-So that long texts do not fall into every part many times, terms are also thinned by hash: a text
-of twice as many words keeps half of the terms. All of it runs as built-in Spark functions.
+A long text has terms in every large part, and any edit changes them all; a short one has none in
+small parts. So parts come in several sizes. The largest divide the whole lexicon, so every term of
+a text counts. All of it runs as built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from ledgerloom.session import checkpoint_root
 
 #: Document frequencies of the lexicon's terms, as shares of all documents.
 RAREST, COMMONEST = 0.0005, 0.01
-#: Random parts of the lexicon, and the distinct words beyond which a text's terms are thinned.
-LEXICONS, THINNED_FROM = 16, 64
+#: Random parts of the lexicon of each size, sizes, and how many times smaller each size is than the one before.
+PARTS, SIZES, SMALLER = 16, 5, 4
 #: A lexicon is sent to every task up to this many terms (8 bytes each). A document of n distinct words adds
 #: n shares of a term, so the lexicon has at most (mean distinct words) / RAREST terms whatever the corpus.
 BROADCAST_TERMS = 2_000_000
@@ -50,19 +51,24 @@ def fingerprints(texts: DataFrame, key: list[str], terms: DataFrame, keep: list[
     if terms.count() <= BROADCAST_TERMS:
         terms = F.broadcast(terms)
     found = texts.withColumn("found", _terms(F.coalesce("text", F.lit("")))).drop("text")
-    halvings = F.greatest(F.lit(0), F.floor(F.log2(F.greatest(F.size("found"), F.lit(1)) / THINNED_FROM)) + 1)
-    rows = found.withColumn("step", F.pow(F.lit(2.0), halvings).cast("long")).select(*key, *keep, "step", F.explode_outer("found").alias("word"))
+    rows = found.select(*key, *keep, F.explode_outer("found").alias("word"))
     rows = rows.withColumn("own", F.when(F.col("word").isNotNull(), F.xxhash64("word"))).drop("word")
-    rows = rows.withColumn("own", F.when(F.pmod(F.shiftrightunsigned("own", 8), F.col("step")) == 0, F.col("own")))
     joined = rows.join(terms, rows["own"] == terms["term"], "left")
     sets = joined.groupBy(*key).agg(*[F.first(c).alias(c) for c in keep], F.collect_set("term").alias("within"), F.collect_set("own").alias("every"))
-    used = sets.withColumn("used", F.array_sort(F.when(F.size("within") > 0, F.col("within")).otherwise(F.col("every"))))
+    used = sets.withColumn("term", F.explode_outer(F.when(F.size("within") > 0, F.col("within")).otherwise(F.col("every"))))
 
-    def part(number: Column) -> Column:
-        own = F.filter("used", lambda t: F.pmod(t, F.lit(LEXICONS)) == number)
-        return F.when(F.size(own) > 0, F.lower(F.lpad(F.hex(F.pmod(F.xxhash64(own), F.lit(65536))), 4, "0"))).otherwise("----")
+    def part(size: int) -> Column:
+        drawn = F.pmod(F.xxhash64("term", F.lit(size)), F.lit(PARTS * SMALLER**size))
+        return F.when(F.col("term").isNotNull() & (drawn < PARTS), (drawn + PARTS * size).cast("int"))
 
-    return used.select(*key, *keep, F.transform(F.sequence(F.lit(0), F.lit(LEXICONS - 1)), part).alias("parts"))
+    # A term without any part stays as a null, so that every text keeps a row.
+    held = used.select(*key, *keep, "term", F.explode_outer(F.array_compact(F.array(*[part(i) for i in range(SIZES)]))).alias("part"))
+    hashes = held.groupBy(*key, "part").agg(*[F.first(c).alias(c) for c in keep], F.lower(F.lpad(F.hex(
+        F.pmod(F.xxhash64(F.array_sort(F.collect_list("term"))), F.lit(65536))), 4, "0")).alias("hash"))
+    listed = hashes.groupBy(*key).agg(*[F.first(c).alias(c) for c in keep], F.map_from_entries(
+        F.collect_list(F.when(F.col("part").isNotNull(), F.struct("part", "hash")))).alias("hashes"))
+    parts = F.transform(F.sequence(F.lit(0), F.lit(PARTS * SIZES - 1)), lambda i: F.coalesce(F.try_element_at("hashes", i), F.lit("----")))
+    return listed.select(*key, *keep, parts.alias("parts"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -91,12 +97,14 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
 
     ``docs`` has (doc_id, text); null texts are empty. The likeness of a text to its edited copy against
     that to its neighbour shows how well fingerprints keep near-copies together. Texts that share an id
-    follow each other and return a row each, repeated rows return one, and rows without an id come last.
+    follow each other, repeated rows each return a row, and rows without an id come last.
     """
     own = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     unclear = not own.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty()
     if unclear:
-        own = own.withColumn("doc_id", F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64("text").alias("text_key"))).dropDuplicates(["doc_id"])
+        own = own.withColumn("doc_id", F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64("text").alias("text_key")))
+        times = own.groupBy("doc_id").agg(F.count(F.lit(1)).alias("times"))
+        own = own.dropDuplicates(["doc_id"])
     terms = lexicon(own)
     sizes = own.select("doc_id", F.length("text").cast("long").alias("n_chars"))
     wanted = following(own).join(sizes, "doc_id").select(F.col("doc_id").alias("to_id"), "next_id", (F.col("n_chars") / 4).cast("int").alias("taken"))
@@ -113,6 +121,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         F.first("next_id").alias("next_id"), F.first("n_chars").alias("n_chars"), F.max("edited_sha256").alias("edited_sha256"),
         F.max(F.when(F.col("version") == 0, F.col("parts"))).alias("parts"), F.max(F.when(F.col("version") == 1, F.col("parts"))).alias("edited")).checkpoint()
     after = rows.select(F.col("doc_id").alias("after_id"), F.col("parts").alias("after"))
+    if unclear:
+        rows = rows.join(times, "doc_id").withColumn("row", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
     return rows.join(after, rows["next_id"] == after["after_id"]).select(
         F.col("doc_id.doc_id" if unclear else "doc_id").alias("doc_id"), "n_chars", "edited_sha256", F.array_join("parts", "").alias("fingerprint"), F.array_join("edited", "").alias("edited_fingerprint"),
         likeness(F.col("parts"), F.col("edited")).alias("near_edited"), likeness(F.col("parts"), F.col("after")).alias("near_next"))

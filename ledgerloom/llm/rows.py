@@ -17,11 +17,11 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 
 
 def _same(docs: DataFrame, keys: DataFrame) -> Column:
-    return docs["doc_id"].eqNullSafe(keys["key_id"]) & (_text_key(docs) == keys["key_text"])
+    return docs["doc_id"].eqNullSafe(keys["__key_id"]) & (_text_key(docs) == keys["__key_text"])
 
 
 def _counted(keys: DataFrame) -> DataFrame:
-    return keys.groupBy(F.col("doc_id.id").alias("key_id"), F.col("doc_id.text_key").alias("key_text")).agg(F.count(F.lit(1)).alias("key_times"))
+    return keys.groupBy(F.col("doc_id.id").alias("__key_id"), F.col("doc_id.text_key").alias("__key_text")).agg(F.count(F.lit(1)).alias("__key_times"))
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -31,9 +31,9 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """
     wanted = _counted(keys)
     joined = docs.join(wanted, _same(docs, wanted))
-    once = joined.where("key_times = 1").select(docs["*"])
-    again = joined.where("key_times > 1").select(docs["*"], "key_text").dropDuplicates(["doc_id", "key_text"])
-    return once.union(again.drop("key_text"))
+    once = joined.where("__key_times = 1").select(docs["*"])
+    again = joined.where("__key_times > 1").select(docs["*"], "__key_text").dropDuplicates(["doc_id", "__key_text"])
+    return once.union(again.drop("__key_text"))
 
 
 def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     ``spans`` is an array of (start, part, end, base) in characters, end exclusive, by start;
     ``part`` is a number of ``PARTS`` and ``base`` marks those that count by themselves. Null and
-    empty texts have none. Rows that repeat both doc_id and text give one row.
+    empty texts have none. Repeated rows each return a row.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     narrow = docs.select("doc_id", text.alias("text")).select("doc_id", "text", F.xxhash64("text").alias("text_key"))
@@ -57,7 +57,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     key = ["doc_id", "text_key"]
     so_far = W.partitionBy(*key, "part").orderBy("nth").rowsBetween(W.unboundedPreceding, 0)
     # A repeated row has the same matches; they are counted once.
-    placed = rows.repartition(*key).dropDuplicates([*key, "part", "nth"]).withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int"))
+    once = rows.repartition(*key).groupBy(*key, "part", "nth").agg(*[F.first(c).alias(c) for c in ("gap", "size", "counts")], F.count(F.lit(1)).alias("times"))
+    placed = once.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int"))
     # Matches that don't count become empty rows, so that every document keeps one.
     known = lambda field: F.when(F.col("counts"), F.get(F.array(*[F.lit(p[field]) for p in PARTS]), F.col("part")))
     placed = placed.withColumns({"start": F.when(F.col("counts"), F.col("end") - F.col("size")), "end": F.when(F.col("counts"), F.col("end")),
@@ -76,7 +77,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     linked = F.when(F.col("role") == "identifier", F.col("by_secret")).when(F.col("role") == "secret", F.col("by_identifier")).otherwise(
         F.col("by_secret") & F.col("by_identifier"))
     span = F.when(F.col("base") | (F.col("apart") & linked), F.struct("start", "part", "end", "base"))
-    return marked.groupBy(*key).agg(F.array_sort(F.collect_list(span)).alias("spans")).drop("text_key")
+    found = marked.groupBy(*key).agg(F.array_sort(F.collect_list(span)).alias("spans"), F.max("times").alias("times"))
+    return found.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select("doc_id", "spans")
 
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:

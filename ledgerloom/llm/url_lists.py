@@ -45,7 +45,7 @@ def _keys(url: Column, labels: Column, segments: Column) -> Column:
 
 
 def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
-    """``captures`` (url, fetched_at and any others) with the column ``listed`` added.
+    """``captures`` (url, fetched_at and any others) with the column ``listed`` added, or replaced.
 
     ``listed`` is an array of (category, entry), sorted, of what was active at ``fetched_at``; it is
     empty where nothing was and where URL or time are missing. Every row returns once.
@@ -62,4 +62,4 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     verdicts = keyed.join(intervals, active).groupBy("seen_url", "seen_at").agg(
         F.array_sort(F.collect_set(F.struct(F.col("category").cast("string").alias("category"), "entry"))).alias("found"))
     joined = captures.join(verdicts, (captures["url"].cast("string") == verdicts["seen_url"]) & (captures["fetched_at"].cast("timestamp") == verdicts["seen_at"]), "left")
-    return joined.select(captures["*"], F.coalesce(verdicts["found"], F.array().cast("array<struct<category:string,entry:string>>")).alias("listed"))
+    return joined.select(*[captures[c] for c in captures.columns if c != "listed"], F.coalesce(verdicts["found"], F.array().cast("array<struct<category:string,entry:string>>")).alias("listed"))

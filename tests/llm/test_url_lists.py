@@ -33,7 +33,7 @@ def test_captures_meet_the_list_of_their_day(spark):
             "http://other.test/ok.example/ads", "no url", "", None, "http://ok.example/" + "a/" * 20_000]
     rows = [(i, rng.choice(urls), rng.choice([day(), day() + timedelta(hours=5), None]), "e") for i in range(400)]
     rows.append(rows[0])
-    captures = spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp, entry string")
+    captures = spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp, listed string")
     lists = spark.createDataFrame(changes, "entry string, category string, changed_at timestamp, action string")
     got = judge_captures(captures, lists).collect()
     assert sorted((r.page_id, [tuple(x) for x in r.listed]) for r in got) == sorted((i, replay(u, at, changes)) for i, u, at, _ in rows)
