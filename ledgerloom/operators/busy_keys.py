@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A value with more than this part of all rows is busy; so there are at most a thousand of them.
-BUSY_SHARE = 0.001
+#: A value is busy if it has more than this part of what a task gets on average. So there are at most a few
+#: busy values per shuffle partition.
+BUSY_PART = 0.25
 PIECE = "__key_piece"
 
 
@@ -24,7 +25,8 @@ def will_be_broadcast(df: DataFrame) -> bool:
 class BusyKeys:
     """Pieces for the busy values of ``counted[key]``, of ``least`` rows or more; values that are not busy have one piece."""
 
-    def __init__(self, counted: DataFrame, key: str, share: float = BUSY_SHARE, least: int = 1):
+    def __init__(self, counted: DataFrame, key: str, least: int = 1):
+        share = BUSY_PART / int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         per = counted.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__busy")).agg(F.count(F.lit(1)).alias("n"))
         total = per.agg(F.sum("n").alias("total"))
         size = F.greatest(F.col("total") * share, F.lit(float(least)))
