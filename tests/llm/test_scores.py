@@ -1,5 +1,9 @@
 """Toxicity and quality scores: accuracy on documents held out from learning, odd texts, and the gradient."""
 
+import math
+import re
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -36,6 +40,29 @@ def test_odd_rows_and_labels(spark):
             assert len(got) == len(texts) + 2 and all(0 <= s <= 1 for s in got)
 
 
+def test_word_evidence_matches_plain_counts(spark):
+    # Made-up words; "vile" and "rot" stand for insults.
+    rows = [(" ".join(f"w{(i * j) % 37}" + (" vile" if i % 4 == 0 and j % 3 == 0 else " Rot!" if i % 4 == 0 and j % 7 == 0 else "") for j in range(1, 30)), int(i % 4 == 0))
+            for i in range(40)] + [("", 1), (None, 0), ("w1", 0)]
+    before = {0: defaultdict(set), 1: defaultdict(set)}
+    for text, label in rows:
+        found = re.findall("[a-z0-9]+", (text or "").lower())
+        for previous, word in zip([None, *found], found):
+            before[label][word].add(previous)
+    size = {label: sum(map(len, b.values())) for label, b in before.items()}
+
+    def likelihood(word, label):
+        shared = sum(len(b.get(word, ())) for b in before.values()) / sum(size.values())
+        return (max(len(before[label].get(word, ())) - 0.95, 0) + 0.95 * len(before[label]) * shared) / size[label]
+
+    ratios = {w: math.log(likelihood(w, 1) / likelihood(w, 0)) for w in {*before[0], *before[1]}}
+    counts = toxicity.word_counts(spark.createDataFrame(rows, "text string, label int")).cache()
+    totals = counts.selectExpr("sum(toxic) toxic", "sum(ordinary) ordinary", "count_if(toxic > 0) toxic_words", "count_if(ordinary > 0) ordinary_words").first()
+    got = sorted(r.evidence for r in toxicity.word_evidence(counts, totals).collect())
+    want = sorted(r - toxicity.MARGIN for r in ratios.values() if r > toxicity.MARGIN)
+    assert counts.count() == len(ratios) and want and got == pytest.approx(want, abs=1e-5)
+
+
 def test_slopes_match_differences():
     rng = np.random.default_rng(0)
     shape = {"encode": (5, 4), "shift": (4,), "see": (4, 3), "gate": (4, 3), "attend": (3,), "score": (4,), "bias": (1,)}
