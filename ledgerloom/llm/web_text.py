@@ -6,15 +6,16 @@ those lines are deleted. As menus vary from page to page, further partners are t
 that occurs elsewhere was compared. Copies of a page are no partners: they share its rare lines, while a
 frame consists of lines that many of the host's pages have.
 
-Elements that say what they are settle the rest: text in an article or main element is never frame, while
-forms, scripts, menus, comments, notices and the like are none of the text even if unique.
+Elements that say what they are settle the rest: forms, scripts, menus, comments, notices and the like are none
+of the text even if unique. Lines in an article or main element are compared in the same way, but texts may share
+a sentence: there only lines that most of the host's pages have are frame, such as an unnamed appeal to subscribe.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,8 @@ from ledgerloom.operators.busy_keys import PIECE, BusyKeys
 NEAREST = 200
 #: Share of a window's pages that makes a line common, and share of a page's other text that makes another page its copy.
 COMMON, COPY = 1 / 3, 0.6
+#: Share of a window's pages, and how many at least, that must have a line of an article for it to be frame.
+MOST, MOST_AT_LEAST = 1 / 2, 5
 #: Pages of a host that stay together, however busy it is.
 PAGES_TOGETHER = 500
 
@@ -145,43 +148,33 @@ def frame_lines(pages: list[tuple[list[int], list[int], bool]], wanted: range) -
     """Places of the frame's lines in each of the ``wanted`` pages, among neighbours (line hashes, line sizes, marked) in URL order."""
     first: dict[tuple[int, ...], int] = {}
     own = [first.setdefault(tuple(lines), i) == i for i, (lines, _, _) in enumerate(pages)]  # equal pages count once
-    holders: dict[int, list[int]] = {}
-    for i, (lines, _, _) in enumerate(pages):
-        if own[i]:
-            for h in set(lines):
-                holders.setdefault(h, []).append(i)
-    least = max(3, COMMON * sum(own))
+    distinct = [set(lines) for lines, _, _ in pages]
+    holders = Counter(h for i, there in enumerate(distinct) if own[i] for h in there)
+    least, most = max(3, COMMON * sum(own)), max(MOST_AT_LEAST, MOST * sum(own))
     out = []
     for i in wanted:
         lines, sizes, marked = pages[i]
         shared: set[int] = set()
         out.append(shared)
-        if marked:
-            continue
         own_page = first[tuple(lines)]
-        rare = {k: n for k, n in zip(lines, sizes) if len(holders[k]) < least}
-        left, refused = {h for h in lines if len(holders[h]) > 1}, set()
-        while left:
-            near = [(abs(j - i), j) for h in left for j in _around(holders[h], i) if j != own_page and j not in refused]
-            if not near:
+        # An article has little frame, so all of it tells whether another page is its copy.
+        rare = {k: n for k, n in zip(lines, sizes) if marked or holders[k] < least}
+        suspect = {h for h in lines if holders[h] >= (most if marked else 2)}
+        left = set(suspect)
+        # The nearest page that has a line which was not compared yet is the next partner.
+        for partner in (j for away in range(1, len(pages)) for j in (i - away, i + away) if 0 <= j < len(pages)):
+            if not left:
                 break
-            partner = min(near)[1]
-            there = set(pages[partner][0])
+            there = distinct[partner]
+            if not own[partner] or partner == own_page or left.isdisjoint(there):
+                continue
             if rare and sum(n for h, n in rare.items() if h in there) > COPY * sum(rare.values()):
-                refused.add(partner)
-                left = {h for h in left if any(j != own_page and j not in refused for j in holders[h])}
                 continue
-            shared |= _common(lines, pages[partner][0])
+            shared |= {k for k in _common(lines, pages[partner][0]) if lines[k] in suspect}
             left -= there
     return out
 
 
-def _around(places: list[int], i: int) -> list[int]:
-    """The few of the sorted ``places`` next to ``i``, or all if there are few."""
-    at = bisect_left(places, i)
-    return places if len(places) <= 8 else places[max(0, at - 4) : at + 4]
-
-
 def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(page, main_text) from (page, host, lines, marked), where a host's pages follow each other in URL order."""
     host, waiting, known, done = None, [], [], 0

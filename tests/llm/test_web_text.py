@@ -60,6 +60,18 @@ def test_menu_and_text_side_by_side(spark, menu, own):
     assert got == {i: "\n\n".join(t) for i, t in texts.items()} | {99: "\n\n".join([*texts[5], "one more line"])}
 
 
+def test_frame_inside_articles(spark):
+    rng = random.Random(4)
+    texts = {i: [_words(rng, 12) for _ in range(3)] for i in range(40)}
+    for i in range(0, 40, 5):
+        texts[i][1] = "a sentence that several articles have"
+    # Copies of an article stay whole, however many there are.
+    texts |= {i: [*texts[1], _words(rng, 2)] for i in range(40, 100)}
+    rows = [(i, f"https://news.example/{i:03}", "<nav>menu</nav><article>" + "".join(f"<p>{x}</p>" for x in [*t, "Tell a friend"]) + "</article>") for i, t in texts.items()]
+    got = {r.page_id: r.main_text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "\n\n".join(t) for i, t in texts.items()}
+
+
 def _text(page):
     return "\n\n".join(text_blocks(page)[0])
 
