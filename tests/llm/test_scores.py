@@ -59,10 +59,24 @@ def test_word_evidence_matches_plain_counts(spark):
     counts = toxicity.word_counts(spark.createDataFrame(rows, "text string, label int")).cache()
     totals = counts.selectExpr("sum(toxic) toxic", "sum(ordinary) ordinary", "count_if(toxic > 0) toxic_words", "count_if(ordinary > 0) ordinary_words").first()
     got = sorted(r.evidence for r in toxicity.word_evidence(counts, totals).collect())
-    want = sorted(r - toxicity.MARGIN for r in ratios.values() if r > toxicity.MARGIN)
+    want = sorted(ratios.values())
     assert counts.count() == len(ratios) and want and got == pytest.approx(want, abs=1e-5)
 
 
+def test_mild_words_add_up(spark):
+    # Made-up texts. Both classes use all words, the toxic ones some of them more: no single word is evidence.
+    rng = np.random.default_rng(5)
+    mild, other = [f"m{i}" for i in range(30)], [f"o{i}" for i in range(30)]
+    rows = []
+    for i in range(400):
+        often, seldom = (mild, other) if i % 2 else (other, mild)
+        rows.append((i, " ".join(rng.choice(often if rng.random() < 0.8 else seldom) for _ in range(60)), i % 2, i // 2 % 15))
+    model = toxicity.train(spark.createDataFrame(rows[:300], "doc_id long, text string, label int, fold int"))
+    assert len(model.ratios) == 60 and model.ratios.max() < toxicity.MARGIN
+    got = spark.createDataFrame(rows[300:], "doc_id long, text string, label int, fold int")
+    assert got.where((toxicity.toxicity(got.text, model) >= toxicity.THRESHOLD).cast("int") != got.label).count() <= 2
+
+
 def test_slopes_match_differences():
     rng = np.random.default_rng(0)
     shape = {"encode": (5, 4), "shift": (4,), "see": (4, 3), "gate": (4, 3), "attend": (3,), "score": (4,), "bias": (1,)}
