@@ -67,6 +67,18 @@ def test_hand_made_rule_edges(spark):
     assert order == {"customers": 1, "accounts": 0, "transactions": 0}
 
 
+def test_values_of_large_tables_are_divided_among_more_tasks(spark, odd, monkeypatch):
+    tables = integrity.source_tables(spark, odd)
+    checks = (rules.check_primary_key, rules.check_unique, rules.check_foreign_key)
+    few = [check(tables) for check in checks]
+    want = [sorted(map(str, df.collect())) for df in few]
+    monkeypatch.setattr(rules, "ROWS_PER_TASK", 100)
+    for check, before, rows in zip(checks, few, want):
+        spread = check(tables)
+        assert spread.rdd.getNumPartitions() > max(20, before.rdd.getNumPartitions())
+        assert sorted(map(str, spread.collect())) == rows
+
+
 def test_quarantine_split_loses_and_adds_no_row(spark, odd):
     from ledgerloom.session import fresh_work_dir
 
