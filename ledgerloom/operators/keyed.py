@@ -28,7 +28,7 @@ from ledgerloom.operators.current import greatest_per_key
 from ledgerloom.operators.versioned import FileStore
 
 BUCKETS, FANOUT = 64, 4
-_BUCKET, _EPOCH = "_bucket", "_epoch"
+_BUCKET, _EPOCH, _PIECE = "_bucket", "_epoch", "_piece"
 
 
 class KeyedTable:
@@ -70,19 +70,25 @@ class KeyedTable:
         then = copy(self)
         then._last = min(self._last, epoch - 1)
         if then._last != self._last:
-            then._state = json.loads(self._fs.read_text(self._state_path(then._last))) if then._last >= 0 else self._state | {"runs": {}}
+            then._state = json.loads(self._fs.read_text(self._state_path(then._last))) if then._last >= 0 else self._state | {"runs": {}, "next_run": 0}
         return then
 
     def _bucket_of_row(self) -> Column:
         return F.pmod(F.xxhash64(*self.look_up_by), F.lit(self._state["buckets"])).cast("int")
 
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Rows dealt over the tasks by bucket, each in so many pieces that all tasks get some."""
+        pieces = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self._state["buckets"])
+        return rows.withColumn(_PIECE, F.pmod(F.hash(*self.keys), F.lit(pieces))).repartition(_BUCKET, _PIECE)
+
     def _write(self, rows: DataFrame, run: int) -> list[str]:
-        """Write rows as a run; returns the buckets that got any."""
-        path = f"{self.root}/run={run}"
+        """Write rows, dealt by bucket, as a run; returns the buckets that got any."""
         # A folder that a stopped run left is replaced; it was never visible.
-        (rows.select(*self._stored.names).repartitionByRange(_BUCKET, *self.keys).sortWithinPartitions(_BUCKET, *self.keys)
-         .write.mode("overwrite").partitionBy(_BUCKET).parquet(path))
-        return [n.removeprefix(f"{_BUCKET}=") for n in self._fs.names(path) if n.startswith(f"{_BUCKET}=")]
+        rows.select(*self._stored.names).write.mode("overwrite").partitionBy(_BUCKET).parquet(f"{self.root}/run={run}")
+        return self._buckets_of(run)
+
+    def _buckets_of(self, run: int) -> list[str]:
+        return [n.removeprefix(f"{_BUCKET}=") for n in self._fs.names(f"{self.root}/run={run}") if n.startswith(f"{_BUCKET}=")]
 
     def _read(self, folders: Sequence[tuple[int, str]]) -> DataFrame:
         if not folders:
@@ -101,12 +107,15 @@ class KeyedTable:
             raise ValueError(f"micro-batch {epoch} does not follow {self._last}")
         state = json.loads(json.dumps(self._state))
         run = state["next_run"]
-        touched = self._write(self._newest(rows.select(*self.schema.names).withColumns({_EPOCH: F.lit(epoch).cast("long"), _BUCKET: self._bucket_of_row()})), run)
+        newest = self._newest(rows.select(*self.schema.names).withColumns({_EPOCH: F.lit(epoch).cast("long"), _BUCKET: self._bucket_of_row()}))
+        touched = self._write(self._by_bucket(newest).sortWithinPartitions(_BUCKET, *self.keys), run)
         for b in touched:
             state["runs"].setdefault(b, []).append([0, run])
         run, level = run + 1, 0
         while full := {b: own for b in touched if len(own := [r for at, r in state["runs"][b] if at == level]) >= self.fanout}:
-            self._write(self._newest(self._read([(r, b) for b, own in full.items() for r in own])), run)
+            # A key has one row per run, so rows can be compared where they are written.
+            merged = self._by_bucket(self._read([(r, b) for b, own in full.items() for r in own]))
+            self._write(greatest_per_key(merged, [_BUCKET, _PIECE, *self.keys], [*self.order, _EPOCH]), run)
             for b in full:
                 state["runs"][b] = [x for x in state["runs"][b] if x[0] != level] + [[level + 1, run]]
             run, level = run + 1, level + 1
@@ -114,6 +123,11 @@ class KeyedTable:
         self._fs.write_text(self._state_path(epoch), json.dumps(state))
         self._last, self._state = epoch, state
 
+    def written(self, epoch: int) -> DataFrame:
+        """The rows that micro-batch ``epoch`` brought, the newest of each key."""
+        run = self.before(epoch)._state["next_run"]
+        return self._read([(run, b) for b in self._buckets_of(run)]).select(*self.schema.names)
+
     def current(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that ``among`` has the ``look_up_by`` columns of; only their buckets are read."""
         runs = self._state["runs"]

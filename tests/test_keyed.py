@@ -49,3 +49,21 @@ def test_a_batch_touches_only_its_buckets(spark):
     untouched = {b: runs for b, runs in table._state["runs"].items() if runs == [[0, 0]]}
     assert len(untouched) == 15 and table.folders() == 16
     assert table.current().where("v = 'new'").count() == 1 and table.current().count() == 1000
+
+
+def test_rows_of_one_batch(spark):
+    table = KeyedTable(spark, fresh_work_dir(spark, "keyed"), SCHEMA, ["k"], ["at"], buckets=4, fanout=2)
+    for epoch in range(4):
+        table.upsert(spark.createDataFrame([(epoch, 0, "old"), (epoch, 1, "new"), (9, epoch, "x")], SCHEMA), epoch)
+    for epoch in range(4):
+        assert sorted(table.written(epoch).collect()) == [(epoch, 1, "new"), (9, epoch, "x")]
+
+
+def test_merging_moves_rows_once(spark, monkeypatch):
+    plans = []
+    write = KeyedTable._write
+    monkeypatch.setattr(KeyedTable, "_write", lambda self, rows, run: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or write(self, rows, run))
+    table = KeyedTable(spark, fresh_work_dir(spark, "keyed"), SCHEMA, ["k"], ["at"], buckets=4, fanout=2)
+    for epoch in range(2):
+        table.upsert(spark.range(100).selectExpr("id k", f"{epoch} at", "'x' v"), epoch)
+    assert len(plans) == 3 and plans[2].count("Exchange") == 1
