@@ -133,7 +133,8 @@ def stream_monthly_volume(spark: SparkSession, feed_dir: str, lookups: Sources,
     A table holds each transaction's newest version so far. A micro-batch looks up the stored
     versions of its own transactions, in their buckets only, takes their volume back from the report
     and adds that of the versions that are newest now. Report rows (months x types) are kept in the same
-    way. They are written before the versions are, so a replayed micro-batch finds what it found first.
+    way. The versions are written first and read back, so the feed's rows are worked through once; a replayed
+    micro-batch compares them with the table as it was before, and so finds what it found first.
     """
     owners = _materialize(lookups.accounts.where(F.col("account_id").isNotNull()).select("account_id").distinct(), f"{work_dir}/owners")
     order = [*TXN_ORDER, "known"]
@@ -145,12 +146,13 @@ def stream_monthly_volume(spark: SparkSession, feed_dir: str, lookups: Sources,
         named = owners.join(batch.select("account_id").distinct(), "account_id", "left_semi")
         arrived = greatest_per_key(join_busy(batch, named.withColumn("known", F.lit(True)), "account_id", "left")
                                    .select(*TXN_COLS, F.coalesce("known", F.lit(False)).alias("known")), ["transaction_id"], order)
+        seen.upsert(arrived, epoch)
         if not report.has_epoch(epoch):
-            changes = _volume_changes(seen.current(among=batch), arrived, order)
+            stored = seen.written(epoch)
+            changes = _volume_changes(seen.before(epoch).current(among=stored), stored, order)
             changed = report.current().unionByName(changes)
             report.upsert(changed.groupBy("month", "transaction_type").agg(
                 F.sum("txn_count").alias("txn_count"), F.sum("total_amount").cast("decimal(28,2)").alias("total_amount")), epoch)
-        seen.upsert(arrived, epoch)
 
     run_until_drained(read_feed(spark, feed_dir, SOURCE_SCHEMAS["transactions"], max_files), fold, f"{work_dir}/checkpoint")
     return report.current().where(F.col("txn_count") > 0).orderBy("month", "transaction_type")
