@@ -83,7 +83,8 @@ class Encoder:
     def __init__(self, model: PieceModel, seed: int = 0, dropout: float = DROPOUT):
         self.model, self.limit = model, np.uint64(int(dropout * 2**64 * (1 - 2**-53)))
         self.seed = mix(np.array([seed % 2**64], np.uint64))[0]
-        # Merges by pair in an open-addressed table: few comparisons each, and no search.
+        self.piece_at = np.argsort(model.rank).astype(np.int32)
+        # Ranks of merges by pair in an open-addressed table: few comparisons each, and no search.
         self.mask = (1 << (max(16, len(model.pairs)).bit_length() + 2)) - 1
         self.keys, self.values = np.full(self.mask + 1, -1, np.int64), np.full(self.mask + 1, -1, np.int32)
         self.probes, left = 0, np.arange(len(model.pairs))
@@ -92,7 +93,7 @@ class Encoder:
             free = self.keys[at] < 0
             _, first = np.unique(np.where(free, at, -1 - np.arange(len(at))), return_index=True)
             put = first[free[first]]
-            self.keys[at[put]], self.values[at[put]] = model.pairs[left[put]], model.joined[left[put]]
+            self.keys[at[put]], self.values[at[put]] = model.pairs[left[put]], model.rank[model.joined[left[put]]]
             left = np.delete(left, put)
             self.probes += 1
 
@@ -101,25 +102,28 @@ class Encoder:
         return ((h >> np.uint64(40)).astype(np.int64) + probe * 7919) & self.mask
 
     def _merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Joint pieces of neighbouring symbols, -1 where there is none."""
-        pairs = left.astype(np.int64) << 32 | right.astype(np.int64)
-        out = np.full(len(pairs), -1, np.int32)
+        """Ranks of the joint pieces of neighbouring symbols."""
+        out = np.full(len(left), _NEVER, np.int32)
         open_ = np.flatnonzero((left >= 0) & (right >= 0))
+        pairs = left[open_].astype(np.int64) << 32 | right[open_]
         for probe in range(self.probes):
-            at = self._slot(pairs[open_], probe)
-            hit = self.keys[at] == pairs[open_]
+            at = self._slot(pairs, probe)
+            found = self.keys[at]
+            hit = found == pairs
             out[open_[hit]] = self.values[at[hit]]
-            open_ = open_[~hit & (self.keys[at] >= 0)]
-            if not len(open_):
+            more = np.flatnonzero(~hit & (found >= 0))
+            if not len(more):
                 break
+            open_, pairs = open_[more], pairs[more]
         return out
 
     def _ranks(self, words, start, middle, end, left, right, whole: bool = False) -> np.ndarray:
         """Rank of each candidate merge; those that the keyed hash skips never come up, unless ``whole``."""
-        piece = self._merge(left, right)
-        rank = np.where(piece >= 0, self.model.rank[piece], _NEVER)
+        rank = self._merge(left, right)
         if self.limit and not whole:
-            rank[mix(words ^ mix(_place(start, middle, end) + self.seed)) < self.limit] = _NEVER
+            known = np.flatnonzero(rank != _NEVER)
+            skipped = mix(words[known] ^ mix(_place(start[known], middle[known], end[known]) + self.seed)) < self.limit
+            rank[known[skipped]] = _NEVER
         return rank
 
     def merge_word(self, word: np.uint64, symbols: np.ndarray) -> list[int]:
@@ -133,61 +137,61 @@ class Encoder:
             if lefts:
                 a, m = np.array(lefts), np.array([end[i] for i in lefts])
                 e = np.array([end[i] for i in m.tolist()])
-                ranks = self._ranks(word, a, m, e, np.array([own[i] for i in lefts]), np.array([own[i] for i in m.tolist()]))
+                ranks = self._ranks(np.full(len(a), word), a, m, e, np.array([own[i] for i in lefts]), np.array([own[i] for i in m.tolist()]))
                 for r, i, j, k in zip(ranks.tolist(), lefts, m.tolist(), e.tolist()):
                     if r != _NEVER:
                         heapq.heappush(heap, (r, i, j, k))
 
         offer(list(range(n - 1)))
-        piece_at = np.argsort(self.model.rank)
         while heap:
             r, i, j, k = heapq.heappop(heap)
             if own[i] >= 0 and own[j] >= 0 and end[i] == j and end[j] == k:
-                own[i], own[j], end[i] = int(piece_at[r]), -1, k
+                own[i], own[j], end[i] = int(self.piece_at[r]), -1, k
                 if k < n:
                     before[k] = i
                 offer([before[i], i])
         return [s for s in own if s >= 0]
 
     def _merge_words(self, words: np.ndarray, symbols: np.ndarray, steps: list | None = None) -> np.ndarray:
-        """Merge the rows of ``symbols`` (padded with -1), one best pair of every row at a time; ``steps`` as in ``_merge_each``."""
-        whole = steps is not None
-        out, rows = np.full_like(symbols, -1), np.arange(len(words))
-        width = symbols.shape[1]
-        bounds = np.broadcast_to(np.arange(width + 1), (len(words), width + 1)).copy()
-        ranks = np.full((len(words), width), _NEVER, np.int32)
-        for c in range(width - 1):
-            ranks[:, c] = self._ranks(words, bounds[:, c], bounds[:, c + 1], bounds[:, c + 2], symbols[:, c], symbols[:, c + 1], whole)
-        piece_at = np.argsort(self.model.rank).astype(np.int32)
-        columns = np.arange(width)
+        """Merge the rows of ``symbols`` (padded with -1), one best pair of every row at a time; ``steps`` as in ``_merge_each``.
+
+        A piece stands where its first symbol was, with -1 in the other places.
+        """
+        whole, (count, width) = steps is not None, symbols.shape
+        # A column on either side of a word ends it. Symbols know their neighbours' columns, so nothing moves when two merge.
+        step = width + 2
+        own, rank_at = np.full((count, step), -1, np.int32), np.full((count, step), _NEVER, np.int32)
+        own[:, 1:-1] = symbols
+        rank_at[:, 1:-2] = self._merge(symbols[:, :-1].ravel(), symbols[:, 1:].ravel()).reshape(count, width - 1)
+        before, after = (np.tile(np.clip(np.arange(step) + by, 0, step - 1).astype(np.int16), count) for by in (-1, 1))
+        if self.limit and not whole:
+            known = np.flatnonzero(rank_at != _NEVER)
+            row, column = np.divmod(known, step)
+            places = np.arange(-1, width + 1)
+            skipped = mix(words[row] ^ mix(_place(places, places + 1, places + 2) + self.seed)[column]) < self.limit
+            rank_at.ravel()[known[skipped]] = _NEVER
+        own, rows = own.ravel(), np.arange(count)
         while True:
-            best = ranks.argmin(axis=1)
-            rank = ranks[np.arange(len(rows)), best]
-            done = rank == _NEVER
-            if done.any():
-                out[rows[done]] = symbols[done]
-                rows, words, symbols, bounds, ranks, best, rank = (x[~done] for x in (rows, words, symbols, bounds, ranks, best, rank))
+            best = rank_at.argmin(axis=1)
+            rank = rank_at.ravel()[np.arange(len(rows)) * step + best]
+            left = np.flatnonzero(rank != _NEVER)
+            if len(left) < len(rows):
+                rows, words, best, rank, rank_at = (x.take(left, axis=0) for x in (rows, words, best, rank, rank_at))
             if not len(rows):
-                return out
-            every = np.arange(len(rows))
+                return own.reshape(count, step)[:, 1:-1]
+            base, flat, flat_base = rows * step, rank_at.ravel(), np.arange(len(rows)) * step
+            middle = after[base + best]
+            end = after[base + middle]
             if whole:
-                steps.append((rows, _place(bounds[every, best], bounds[every, best + 1], bounds[every, best + 2])))
-            take = columns + (columns > best[:, None])
-            last = take[:, -1:] == width
-            take = np.minimum(take, width - 1)
-            symbols, ranks = np.take_along_axis(symbols, take, 1), np.take_along_axis(ranks, take, 1)
-            symbols[:, -1:][last], ranks[:, -1:][last] = -1, _NEVER
-            cuts = np.arange(width + 1) + (np.arange(width + 1) > best[:, None])
-            bounds = np.take_along_axis(bounds, np.minimum(cuts, width), 1)
-            symbols[every, best] = piece_at[rank]
-            for at in (best - 1, best):
-                at_end = (at < 0) | (at >= width - 1)
-                a = np.clip(at, 0, max(width - 2, 0))
-                fresh = self._ranks(words, bounds[every, a], bounds[every, a + 1], bounds[every, np.minimum(a + 2, width)],
-                                    symbols[every, a], symbols[every, np.minimum(a + 1, width - 1)], whole)
-                fresh[at_end] = _NEVER
-                ok = at >= 0
-                ranks[every[ok], at[ok]] = fresh[ok]
+                steps.append((rows, _place(best - 1, middle - 1, end - 1)))
+            piece = self.piece_at[rank]
+            own[base + best], own[base + middle] = piece, -1
+            after[base + best], before[base + end] = end, best
+            flat[flat_base + middle] = _NEVER
+            first, last = before[base + best], after[base + end]
+            fresh = self._ranks(np.r_[words, words], np.r_[first, best] - 1, np.r_[best, end] - 1, np.r_[end, last] - 1,
+                                np.r_[own[base + first], piece], np.r_[piece, own[base + end]], whole)
+            flat[flat_base + first], flat[flat_base + best] = fresh[: len(rows)], fresh[len(rows) :]
 
     def encode(self, texts: pa.Array, keys: pa.Array | None = None) -> pa.Array:
         """Piece ids of every text; null texts are empty. Equal texts with other ``keys`` (longs) are varied otherwise."""

@@ -9,6 +9,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerloom.llm import pieces
 from ledgerloom.llm.pieces import MODEL_FILE, Encoder, decode, decode_pieces, encode, load_model
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
@@ -43,6 +44,16 @@ def test_words_merge_alike_by_heap_and_together():
         assert together[together >= 0].tolist() == VARIED.merge_word(word, symbols)
 
 
+def test_only_merges_that_the_vocabulary_has_are_hashed(monkeypatch):
+    mix, hashed = pieces.mix, []
+    monkeypatch.setattr(pieces, "mix", lambda h: hashed.append(np.size(h)) or mix(h))
+    rows = np.full((1000, 32), -1, np.int32)
+    rows[:, :4] = MODEL.symbols[[ord(c) for c in " the"]]
+    merged = VARIED._merge_words(np.arange(1000, dtype=np.uint64), rows)
+    assert ((merged >= 0).sum(axis=1) <= 4).all()
+    assert sum(hashed) < 20 * len(rows)  # a word of four symbols has ten places for merges, each hashed twice at most
+
+
 def test_seeds_vary_and_repeat(spark):
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "id int, text string, pieces string")
     runs = [[r[0] for r in df.select(encode(df.text, MODEL, seed, 0.2)).collect()] for seed in (1, 1, 2)]
