@@ -28,7 +28,8 @@ def expected_rows(target: str, src: Sources, as_of: dt.date = DEFAULT_AS_OF) ->
     if target == "dim_account":
         return dim_account(src.accounts)
     details = {"purchase": src.purchase, "cashout": src.cashout, "transfers": src.transfers}
-    return fact_rows(current_rows(src.transactions, "transaction_id"), dim_account(src.accounts), details, order_columns=True, counted=src.transactions)
+    return fact_rows(current_rows(src.transactions, "transaction_id"), dim_account(src.accounts), details, order_columns=True,
+                     counted=src.transactions, by_id=True)
 
 
 def replace_differing(table: VersionedTable, have: DataFrame, want: DataFrame, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ partitions pruned."""
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.plans import model, reports, warehouse
+from ledgerloom.plans import drift, model, reports, warehouse
 from ledgerloom.session import fresh_work_dir
 from ledgerloom.sources.tables import Sources
 
@@ -46,3 +46,17 @@ def test_month_partition_is_pruned(spark, sf001):
     assert one.count() == expected
     months = [r.txn_month for r in warehouse.month_partitions(spark, path).collect()]
     assert len(months) == len(set(months))
+
+
+def test_fact_rows_to_compare_stay_with_their_ids(spark, sf001):
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in plain}
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        rows = drift.expected_rows("fact_transactions", Sources(spark, sf001))
+        dealt_by = rows._jdf.queryExecution().executedPlan().outputPartitioning().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "transaction_id" in dealt_by and "reference_number" not in dealt_by
