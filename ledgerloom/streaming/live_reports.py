@@ -85,15 +85,17 @@ class LiveReports:
         """Take in a micro-batch of source rows, in any order and from any of the six tables."""
         for name, table in self.sources.items():
             table.upsert(arrived[name], epoch)
-        own = arrived["transactions"]
+        # Reading what arrived again would read all six feeds. Older versions than the newest that came change nothing.
+        came = {name: table.written(epoch) for name, table in self.sources.items()}
+        own = came["transactions"]
         named = F.array_compact(F.array(F.concat(F.lit("account "), "account_id"), F.concat(F.lit("detail "), "reference_number")))
         self.links.upsert(own.select(F.explode(named).alias("value"), "transaction_id"), epoch)
 
-        values = [arrived["accounts"].select(F.concat(F.lit("account "), "account_id").alias("value"))]
-        values += [arrived[t].select(F.concat(F.lit("detail "), KEYS[t]).alias("value")) for t in DETAIL_COLUMNS]
+        values = [came["accounts"].select(F.concat(F.lit("account "), "account_id").alias("value"))]
+        values += [came[t].select(F.concat(F.lit("detail "), KEYS[t]).alias("value")) for t in DETAIL_COLUMNS]
         linked = self.links.current(among=reduce(DataFrame.union, values)).select("transaction_id")
         reached = own.select("transaction_id").union(linked).where("transaction_id is not null").distinct().checkpoint()
-        self._move_reports(reached, arrived["customers"].select("customer_id"), epoch)
+        self._move_reports(reached, came["customers"].select("customer_id"), epoch)
 
     def _now(self, reached: DataFrame) -> DataFrame:
         """What the ``reached`` transactions add to the reports now; nothing but an id if they are not in the fact."""
